@@ -76,11 +76,11 @@ def candidates(num_features: int, preset: str = "small"):
     big = preset == "academic"
     return [
         ("random_forest", RandomForestClassifier(numTrees=500 if big else 60, maxDepth=30 if big else 10, seed=42)),
-        ("gradient_boosting", GBTClassifier(maxIter=300 if big else 40, maxDepth=15 if big else 5,
+        ("gradient_boosting", GBTClassifier(maxIter=300 if big else 30, maxDepth=15 if big else 5,
                                             stepSize=0.05 if big else 0.1, seed=42)),
         ("svm", "rbf"),
         ("mlp", MultilayerPerceptronClassifier(
-            layers=[num_features, 512, 256, 128, 64, 2] if big else [num_features, 64, 32, 2], seed=42, maxIter=200)),
+            layers=[num_features, 512, 256, 128, 64, 2] if big else [num_features, 64, 32, 2], seed=42, maxIter=200 if big else 100)),
     ]
 
 

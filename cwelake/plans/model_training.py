@@ -24,7 +24,8 @@ from cwelake.plans.datasets import balanced_corpus
 from cwelake.session import run_dir
 
 
-def _train(spark: SparkSession, tables_dir: str, out: str, folds: int = 5, preset: str = "small"):
+def _train(spark: SparkSession, tables_dir: str, out: str, folds: int = 5, preset: str = "small", only=None):
+    """Fit candidates (``only`` a subset of names); ``folds`` 0 skips cross-validation."""
     corpus = balanced_corpus(spark, tables_dir).withColumn("label", F.col("vulnerable").cast("double"))
     feats, names = md.featurize(corpus)
     feats.write.mode("errorifexists").parquet(f"{out}/features")
@@ -38,6 +39,8 @@ def _train(spark: SparkSession, tables_dir: str, out: str, folds: int = 5, prese
     n_train, n_test = train.count(), test.count()
     rows, fitted = [], {}
     for name, est in md.candidates(len(names), preset):
+        if only is not None and name not in only:
+            continue
         model, score = md.fit_candidate(name, est, train, len(names))
         fitted[name] = (model, score)
         m = md.binary_eval(score(test)).first()
@@ -45,8 +48,8 @@ def _train(spark: SparkSession, tables_dir: str, out: str, folds: int = 5, prese
         for k in range(folds):
             _, s_k = md.fit_candidate(name, est, train_cv.where(F.col("fold") != k), len(names))
             cv.append(md.binary_eval(s_k(train_cv.where(F.col("fold") == k))).first()["weighted_f1"])
-        mean = sum(cv) / len(cv)
-        std = (sum((v - mean) ** 2 for v in cv) / len(cv)) ** 0.5
+        mean = sum(cv) / len(cv) if cv else None
+        std = (sum((v - mean) ** 2 for v in cv) / len(cv)) ** 0.5 if cv else None
         rows.append((name, n_train, n_test, float(m["accuracy"]), float(m["weighted_f1"]),
                      None if m["roc_auc"] is None else float(m["roc_auc"]), mean, std))
     best = max(range(len(rows)), key=lambda i: (rows[i][4], -i))
@@ -95,7 +98,7 @@ def _load_scorer(selected: str, path: str, num_features: int):
 def model_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score test rows with the selected model, save and reload it, score again, compare."""
     out = output_dir or run_dir(spark, "model_roundtrip")
-    result, selected, fitted, stats, names, test = _train(spark, tables_dir, out, folds=2)
+    result, selected, fitted, stats, names, test = _train(spark, tables_dir, out, folds=0)
     _save(spark, out, selected, fitted, stats, names, result)
     before = fitted[selected][1](test).select("sample_id", "split", F.col("p1").alias("score_before"),
                                               F.monotonically_increasing_id().alias("_r"))
@@ -109,7 +112,7 @@ def model_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None
 def feature_importance(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Top twenty features of the fitted forest by impurity importance."""
     out = output_dir or run_dir(spark, "feature_importance")
-    _, _, fitted, _, names, _ = _train(spark, tables_dir, out, folds=2)
+    _, _, fitted, _, names, _ = _train(spark, tables_dir, out, folds=0, only=("random_forest",))
     imp = fitted["random_forest"][0].featureImportances.toArray().tolist()
     rows = sorted(((n[2:], float(v)) for n, v in zip(names, imp)), key=lambda kv: (-kv[1], kv[0]))[:20]
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(rows)],
@@ -120,7 +123,7 @@ def scan_c_repository(spark: SparkSession, tables_dir: str, output_dir: str | No
                       threshold: float = 0.65) -> DataFrame:
     """Score C function chunks with the selected code model; report confident findings with CWE tags."""
     out = output_dir or run_dir(spark, "scan_c_repository")
-    _, selected, fitted, stats, names, _ = _train(spark, tables_dir, out, folds=2)
+    _, selected, fitted, stats, names, _ = _train(spark, tables_dir, out, folds=0)
     chunks = ch.chunk_c_functions(c_files(spark, tables_dir))
     chunks = chunks.where(F.length(py_strip(F.col("code"))) >= 50)
     feats, _ = md.featurize(chunks)
