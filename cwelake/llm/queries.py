@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cwelake.llm import exact_dedup, mixing, personal_data, sharding
+from cwelake.llm import exact_dedup, mixing, near_dedup, packing, personal_data, sharding, toxicity
 from cwelake.sources.tables import read_table
 
+#: A text is toxic from this score on.
+TOXIC = 0.7
 #: The corpus mix: sources in order weigh 3, 1, 2, and so on, and fill one and a half times the corpus.
 MIX = {"weights": (3, 1, 2), "share": 1.5, "most_copies": 2}
 
@@ -42,3 +46,32 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS],
         F.sha2(base, 256).alias("base_sha256"),
         personal_data.span_list(personal_data.all_spans(found, personal_data.KINDS, added=True)).alias("spans"))
+
+
+def tokenizer_file() -> str:
+    """The word-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents tokenised and packed into sequences of at most 4096 tokens."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
+def _id_hash(divisor: int):
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from two thirds of the labels."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = _id_hash(3) == 1
+    weights = toxicity.train_toxicity(docs, labels.filter(~held_out))
+    return toxicity.score_toxicity(docs.select("doc_id", "text"), weights).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return near_dedup.near_copies(read_table(spark, tables_dir, "documents"))
