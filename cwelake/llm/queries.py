@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cwelake.llm import exact_dedup, mixing, near_dedup, packing, personal_data, sharding, toxicity
+from cwelake.llm import (exact_dedup, language_model, mixing, near_dedup, packing, page_text, personal_data, sharding,
+                         toxicity, vector_search)
 from cwelake.sources.tables import read_table
 
 #: A text is toxic from this score on.
@@ -75,3 +76,26 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word shingles."""
     return near_dedup.near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is to a byte model and to word counts, learnt from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = _id_hash(7) == 2
+    scores = language_model.score_texts(docs, docs.filter(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings most similar to every fiftieth one."""
+    embedded = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    whole = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)))
+    return vector_search.top_k(embedded.select("vec_id", whole.alias("vector")), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = page_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
