@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ REGISTERS, BASE, LARGEST = 128, 1.02, 2000
 BAND = 4
 #: Candidates whose estimated similarity is this far below the threshold are dropped: four standard errors.
 MARGIN = 0.16
+#: Rounds in which each document tries one leader only.
+SINGLE_ROUNDS = 2
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
@@ -139,7 +142,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col: str = "doc_id",
-                text_col: str = "text", rounds: int = 8) -> DataFrame:
+                text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
     Documents are linked when the Jaccard similarity of their sets of
@@ -147,10 +150,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
     smallest id that links lead to, and that document is kept.  Texts without
     words are linked with nothing; rows that repeat an id share one verdict.
 
-    Documents with the same set are one from here on.  In every band bucket
-    each member is compared with two leaders, not with every other member.
-    Later rounds elect new leaders in buckets that still hold several
-    components, and stop when they link nothing more.
+    Documents with the same set are one from here on.  Every band bucket elects
+    two leaders, and members are compared with leaders, not with each other.
+    In the first rounds each document tries one leader, which joins most of a
+    large group.  Later rounds elect new leaders in buckets that still hold
+    several components, try them all, and stop when they link nothing more.
     """
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
     all_docs = written(sketched(words, width), "near-copies-sketches")
@@ -186,15 +190,17 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
     slim = one.select("id", "n_shingles", "sketch")
 
     links, roots = None, None
-    for salt in range(rounds):
+    for salt in count():
         state = members.withColumn("root", F.col("id")) if roots is None else (
             members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
         order = F.struct(F.xxhash64("id", F.lit(salt)), "id", "root")
         leaders = (state.groupBy("band").agg(F.min(order).alias("x"), F.max(order).alias("y"),
                                              F.min("root").alias("r"), F.max("root").alias("s")).filter("r <> s"))
-        pairs = (state.join(leaders, "band").select("id", "root", F.explode(F.array("x", "y")).alias("lead"))
-                 .filter("root <> lead.root")
-                 .select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
+        tries = (state.join(leaders, "band").select("id", "root", F.explode(F.array("x", "y")).alias("lead"))
+                 .filter("root <> lead.root"))
+        if salt < SINGLE_ROUNDS:
+            tries = tries.groupBy("id").agg(F.min("lead").alias("lead"))
+        pairs = (tries.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
         likely = (pairs.join(slim.toDF("a", "n", "s"), "a").join(slim.toDF("b", "m", "t"), "b")
                   .filter(similar("s", "t", "n", "m") >= threshold - MARGIN).select("a", "b"))
         both = F.size(F.array_intersect("p", "q"))
@@ -202,6 +208,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
                  .filter(both * 100 >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"))
         found = written(found, "near-copies-links")
         if found.isEmpty():
+            if salt < SINGLE_ROUNDS:
+                continue
             break
         links = found if links is None else links.union(found)
         roots = components(links)
