@@ -7,9 +7,10 @@ a document against the padding it saves.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ class WordEncoder:
     white space do.  Blanks and line ends separate words here.
     """
 
-    def __init__(self, path: str, separator: str = "<|startoftext|>", memory: int = 1_000_000):
+    def __init__(self, path: str, separator: str = "<|startoftext|>", memory: int = 1_500_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one thread for each task
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -40,24 +42,50 @@ class WordEncoder:
         self.mark = self.tokenizer.token_to_id(separator)
         vocab = self.tokenizer.get_vocab()
         self.ends_sentence = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends_word = np.zeros(len(self.ends_sentence), bool)
         for token, i in vocab.items():
             bare = token.removesuffix("</w>")
+            self.ends_word[i] = bare != token
             self.ends_sentence[i] = bool(bare) and bare != token and set(bare) <= set(".!?")
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
     def _learn(self, words: list[str]) -> None:
-        odd = [w for w in words if "<|" in w]
+        """Remember the ids of new words. A letter before a final stop or comma ends a token, so the two are apart."""
+        plain, odd, parts = [], [], {}
+        for w in words:
+            if w.isalpha() and w.islower():
+                plain.append(w)
+            elif w.isascii() and w[-1:] in (".", ",") and w[-2:-1].isalpha():
+                parts[w] = w[:-1].lower(), w[-1]
+            elif w.isascii() and w.isalpha():
+                parts[w] = w.lower(), ""
+            else:
+                odd.append(w)
+        for w in {p for some in parts.values() for p in some}:
+            if w not in self.known:
+                (plain if w.isalpha() else odd).append(w)
         for w in odd:
-            self.known[w] = np.array(self._ids(w), np.uint32).tobytes()
-        plain = [w for w in words if "<|" not in w]
-        for i in range(0, len(plain), 512):
-            part = plain[i:i + 512]
-            ids = np.array(self._ids(self.separator.join(part)), np.uint32)
-            at = np.flatnonzero(ids == self.mark)
-            for w, a, b in zip(part, [0, *(at + 1)], [*at, len(ids)]):
-                self.known[w] = ids[a:b].tobytes()
+            if "<|" in w:
+                self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32).tobytes()
+        odd = [w for w in odd if "<|" not in w]
+        odd += self._learn_groups(plain, " ", lambda ids: np.flatnonzero(self.ends_word[ids]) + 1, 0)
+        self._learn_groups(odd, self.separator, lambda ids: np.flatnonzero(np.append(ids, self.mark) == self.mark), 1)
+        for w, (stem, end) in parts.items():
+            self.known[w] = self.known[stem] + self.known[end]
+
+    def _learn_groups(self, words: list[str], joint: str, ends: Callable, skip: int) -> list[str]:
+        """Encode many words at once; returns those of groups where ``ends`` doesn't find one end for each word."""
+        groups = [words[i:i + 512] for i in range(0, len(words), 512)]
+        unclear = []
+        for group, tokens in zip(groups, self.tokenizer.encode_batch_fast([joint.join(g) for g in groups],
+                                                                          add_special_tokens=False)):
+            ids = np.array(tokens.ids, np.uint32)
+            stop, raw = (ends(ids) * 4).tolist(), ids.tobytes()
+            if len(stop) != len(group):
+                unclear += group
+                continue
+            for w, a, b in zip(group, [0, *[x + 4 * skip for x in stop]], stop):
+                self.known[w] = raw[a:b]
+        return unclear
 
     def encode(self, text: str) -> np.ndarray:
         words = text.replace("\n", " ").split(" ")
