@@ -85,7 +85,12 @@ class ByteModel:
     """Log10 probabilities of bytes given the five before, from trie nodes."""
 
     def __init__(self, size: np.ndarray, gram: np.ndarray, n: np.ndarray):
-        self.levels = []
+        self.nodes = size.astype(np.int8), gram, n
+        self.levels: list[tuple] = []
+
+    def prepare(self) -> None:
+        """Build the lookup tables from the nodes; every worker process does it once."""
+        size, gram, n = self.nodes
         for k in range(1, ORDER + 2):
             at = size == k
             order = np.argsort(gram[at])
@@ -136,6 +141,8 @@ class ByteModel:
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Log10 probability of each text with its end."""
+        if not self.levels:
+            self.prepare()
         data, first = _symbols(texts)
         value = np.zeros(len(data))
         for a, gram in _grams(data):
@@ -170,10 +177,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     n_words, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, distinct = n_words + texts, kinds + (texts > 0)
     floor = float(np.log10(train_tokens + distinct + 1))
-    nodes = trie_nodes(count_grams(lines.select(F.col("line").cast("binary")))).toPandas()
-    model = spark.sparkContext.broadcast(ByteModel(*[nodes[c].to_numpy(np.int64) for c in ("size", "gram", "n")]))
-    common_rows = vocabulary.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
-    common = spark.sparkContext.broadcast(dict(zip(common_rows["word"], np.log10(common_rows["n"] + 1.0))))
+    nodes = trie_nodes(count_grams(lines.select(F.col("line").cast("binary")))).toArrow()
+    model = spark.sparkContext.broadcast(ByteModel(*[nodes[c].to_numpy() for c in ("size", "gram", "n")]))
+    top = vocabulary.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
+    common = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(),
+                                                   np.log10(top["n"].to_numpy() + 1.0).tolist())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = common.value

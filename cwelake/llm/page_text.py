@@ -214,7 +214,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
                     [f"x{i}" for i in range(len(PRIOR))] + ["y", "n"], axis=1).astype(float)
 
     columns = [f"x{i}" for i in range(len(PRIOR))]
-    seen = sample.mapInPandas(learn, ", ".join(f"{c} double" for c in [*columns, "y", "n"])).toPandas()
+    seen = sample.mapInPandas(learn, ", ".join(f"{c} double" for c in [*columns, "y", "n"])).toArrow().to_pandas()
     seen = seen.loc[seen.index.repeat(seen["n"].astype(int))]
     weights = train_weights(seen[columns].to_numpy(float), seen["y"].to_numpy(float))
 

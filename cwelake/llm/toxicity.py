@@ -90,9 +90,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, i
         at = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(w[at])], ["place", "weight"])
 
-    rows = sample.repartition(1).mapInArrow(fit, "place long, weight double").toPandas()
+    rows = sample.repartition(1).mapInArrow(fit, "place long, weight double").toArrow()
     weights = np.zeros((1 << BITS) + 1)
-    weights[rows["place"].to_numpy(np.int64)] = rows["weight"]
+    weights[rows["place"].to_numpy()] = rows["weight"].to_numpy()
     return weights
 
 
