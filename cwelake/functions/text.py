@@ -94,3 +94,8 @@ def md5_hex_key(*cols: Column) -> Column:
     """Lower-case hex md5 of the parts joined with '|' (null parts as 'None')."""
     parts = [F.coalesce(c.cast("string"), F.lit("None")) for c in cols]
     return F.md5(F.concat_ws("|", *parts))
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once per row, also where lambdas inside ``body`` use it."""
+    return F.get(F.transform(F.array(value), body), 0)

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cwelake.functions.text import (NON_WS_CLASS, WS_CLASS, is_blank, py_lstrip_len, py_regex, py_strip,
-                                    split_lines, split_lines_no_tail)
+from cwelake.functions.text import (NON_WS_CLASS, WS_CLASS, contains_any, is_blank, let, py_lstrip_len, py_regex,
+                                    py_strip, split_lines, split_lines_no_tail)
 
 CHUNK_COLUMNS = ["repo", "path", "chunk_index", "line_start", "line_end", "code"]
 
@@ -139,19 +139,17 @@ def chunk_python_defs(files: DataFrame, extra=()) -> DataFrame:
     """``def`` blocks up to the next top-level def/class; else groups of 5 non-blank lines; else the file."""
     x = files.withColumn("_m", F.regexp_extract_all(F.col("content"), F.lit("(?U)" + PY_DEF), 0))
     defs = _match_chunks(x.where(F.size("_m") > 0), "_m", extra)
-    y = x.where(F.size("_m") == 0).withColumn("_l", split_lines(F.col("content")))
-    idx = F.filter(F.sequence(F.lit(0), F.size("_l") - 1), lambda i: ~is_blank(F.get(F.col("_l"), i)))
-    y = y.withColumn("_i", idx)
-    k = F.size("_i")
-    groups = F.transform(F.sequence(F.lit(0), F.greatest(k - 1, F.lit(0)), F.lit(5)),
-                         lambda g: F.slice(F.col("_i"), g + 1, 5))
-    grouped = (y.where(k > 0).select("repo", "path", *extra, "_l",
-                                     F.posexplode(groups).alias("chunk_index", "g"))
+    filled = let(split_lines(F.col("content")), lambda lines: F.filter(
+        F.transform(lines, lambda text, i: F.struct(i.alias("i"), text.alias("text"))), lambda l: ~is_blank(l["text"])))
+    groups = let(filled, lambda lines: F.when(F.size(lines) > 0, F.transform(
+        F.sequence(F.lit(0), F.size(lines) - 1, F.lit(5)), lambda g: F.slice(lines, g + 1, 5))))
+    y = x.where(F.size("_m") == 0).withColumn("_g", groups)
+    grouped = (y.select("repo", "path", *extra, F.posexplode("_g").alias("chunk_index", "g"))
                .select("repo", "path", *extra, F.col("chunk_index").cast("int"),
-                       (F.get(F.col("g"), 0) + 1).cast("int").alias("line_start"),
-                       (F.element_at(F.col("g"), -1) + 1).cast("int").alias("line_end"),
-                       F.array_join(F.transform("g", lambda i: F.get(F.col("_l"), i)), "\n").alias("code")))
-    whole = y.where(k == 0).select("repo", "path", *extra, F.lit(0).alias("chunk_index"),
+                       (F.get(F.col("g"), 0)["i"] + 1).cast("int").alias("line_start"),
+                       (F.element_at(F.col("g"), -1)["i"] + 1).cast("int").alias("line_end"),
+                       F.array_join(F.col("g.text"), "\n").alias("code")))
+    whole = y.where(F.col("_g").isNull()).select("repo", "path", *extra, F.lit(0).alias("chunk_index"),
                                    F.lit(1).alias("line_start"),
                                    (F.lit(1) + _newlines(F.col("content"))).cast("int").alias("line_end"),
                                    F.col("content").alias("code"))
@@ -262,24 +260,30 @@ def chunk_python_blocks(files: DataFrame, extra=()) -> DataFrame:
     return _ranges_to_chunks(x.withColumn("_r", ranges), "_l", F.col("_r"), extra=extra)
 
 
+# What lines before the first line of code start with.
+COMMENT_STARTS = ["//", "/*", "*", "#include"]
 # Substrings of a line that count as code for the display snippet.
 SNIPPET_TOKENS = ["=", "(", "{", "malloc", "free", "memcpy", "strcpy", "printf", "scanf", "if", "for", "while"]
 
 
 def relevant_snippet(chunks: DataFrame, max_length: int = 300) -> Column:
     """Display snippet: up to 15 lines from the line before the first code-looking line."""
-    lines = split_lines(F.col("code"))
-    n = F.size(lines)
-    stripped = F.transform(lines, py_strip)
-    idx = F.sequence(F.lit(0), n - 1)
-    s = F.coalesce(F.get(F.filter(idx, lambda i: (F.length(F.get(stripped, i)) > 0)
-                                  & ~F.get(stripped, i).startswith("//") & ~F.get(stripped, i).startswith("/*")
-                                  & ~F.get(stripped, i).startswith("*") & ~F.get(stripped, i).startswith("#include")),
-                          0), F.lit(0))
-    t = F.get(F.filter(idx, lambda i: (i >= s) & F.exists(F.array(*[F.lit(k) for k in SNIPPET_TOKENS]),
-                                                          lambda k: F.instr(F.get(stripped, i), k) > 0)), 0)
-    begin = F.when(t.isNotNull(), F.greatest(t - 1, F.lit(0))).otherwise(s)
-    snip = F.array_join(F.slice(lines, begin + 1, 15), "\n")
+    def chosen(lines: Column) -> Column:
+        marked = F.transform(lines, lambda line, i: F.struct(i.alias("i"), py_strip(line).alias("text")))
+
+        def begins(l):
+            return (F.length(l["text"]) > 0) & ~F.exists(F.array(*[F.lit(c) for c in COMMENT_STARTS]),
+                                                         lambda c: l["text"].startswith(c))
+
+        def from_first(places: Column) -> Column:
+            first = F.coalesce(F.get(F.filter(places, begins), 0)["i"], F.lit(0))
+            hit = let(first, lambda s: F.get(F.filter(
+                places, lambda l: (l["i"] >= s) & contains_any(l["text"], SNIPPET_TOKENS)), 0)["i"])
+            return F.when(hit.isNull(), first).when(hit > 0, hit - 1).otherwise(0)
+
+        return F.array_join(F.slice(lines, let(marked, from_first) + 1, 15), "\n")
+
+    snip = let(split_lines(F.col("code")), chosen)
     return F.when(F.length(snip) > max_length, F.concat(F.substring(snip, 1, max_length), F.lit("..."))).otherwise(snip)
 
 

@@ -57,9 +57,8 @@ def first_per_class(df: DataFrame, class_col: str, limit_col) -> DataFrame:
 
 
 def balance_classes(samples: DataFrame, max_samples: int | None = None) -> DataFrame:
-    """Equal vulnerable and safe counts: the first m rows of each class, m the smaller class size."""
-    sizes = samples.groupBy("vulnerable").agg(F.count(F.lit(1)).alias("n"))
-    m = sizes.agg(F.min("n")).scalar()
+    """Equal vulnerable and safe counts: the first m rows of each class, m the smaller class size (none if a class is absent)."""
+    m = samples.agg(F.least(F.count_if("vulnerable"), F.count_if(~F.col("vulnerable")))).scalar()
     if max_samples is not None:
         m = F.least(m, F.lit(max_samples // 2))
     return first_per_class(samples, "vulnerable", m)

@@ -7,14 +7,10 @@ filtered out (every match).  Everything stays in one projection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cwelake.functions.text import contains_any, count_sub, py_regex, py_search, py_strip, split_lines
-
-
-def _code() -> Column:
-    return F.coalesce(F.col("code"), F.lit(""))
+from cwelake.functions.text import contains_any, count_sub, let, py_regex, py_search, py_strip, split_lines
 
 
 def _any_regex(col: Column, patterns, ignore_case=True, multiline=False) -> Column:
@@ -36,20 +32,20 @@ BOUNDS_CHECKS = ["strlen", "sizeof", "validate", "bounds"]
 def c_weakness_tags(code: Column) -> Column:
     """Ordered probable CWEs of a C chunk; ['CWE-Unknown'] when no test holds."""
     low = F.lower(code)
-    lines = split_lines(code)
-    n = F.size(lines)
 
-    def unchecked_deref(i):
-        lo = F.greatest(i - 3, F.lit(0))
-        prev = F.lower(F.array_join(F.slice(lines, lo + 1, i - lo), "\n"))
-        return F.get(lines, i).contains("->") & ~contains_any(prev, NULL_CHECKS)
+    def unchecked_deref(lines):
+        def at(line, i):
+            before = F.greatest(i - 3, F.lit(0))
+            checks = F.lower(F.array_join(F.slice(lines, before + 1, i - before), "\n"))
+            return (i > 0) & line.contains("->") & ~contains_any(checks, NULL_CHECKS)
+
+        return F.exists(F.transform(lines, at), lambda found: found)
 
     tags = F.array(
         F.when(contains_any(low, UNSAFE_COPY) & ~contains_any(low, SAFE_COPY), F.lit("CWE-787")),
         F.when(count_sub(low, "free(") > 1, F.lit("CWE-416")),
         F.when(py_search(low, r"malloc\s*\([^)]*[+*]"), F.lit("CWE-190")),
-        F.when(code.contains("->") & F.exists(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))),
-                                              lambda i: (i < n) & unchecked_deref(i)), F.lit("CWE-476")),
+        F.when(code.contains("->") & let(split_lines(code), unchecked_deref), F.lit("CWE-476")),
         F.when(contains_any(low, ["system(", "popen(", "execv"]), F.lit("CWE-78")),
         F.when(py_search(code, r"""printf\s*\([^"]*%[^"]*\)""") & ~py_search(code, r"""printf\s*\(\s*\""""),
                F.lit("CWE-134")),
@@ -179,13 +175,6 @@ def cascade_verdict(code: Column, pack: str = "balanced") -> Column:
             .when(~example & _any_regex(code, CASCADE_SECRETS), _verdict("CWE-798", "Hard-coded Credentials", 0.85)))
 
 
-def xss_sink(code: Column) -> Column:
-    """A real XSS sink: a dangerous pattern that is not only safe template rendering."""
-    dangerous = _any_regex(code, [r"innerHTML\s*=", r"document\.write\s*\(", r"eval\s*\([^)]*request",
-                                  r"\.html\s*\([^)]*request", r"dangerouslySetInnerHTML"])
-    return dangerous
-
-
 # ------------------------------------------------------------ vulnerability type from flags
 
 def vulnerability_type(code: Column, flags: dict, ordering: str = "enhanced") -> Column:
@@ -210,9 +199,3 @@ def vulnerability_type(code: Column, flags: dict, ordering: str = "enhanced") ->
             .when(f["has_password"] & f["has_hardcoded_string"], "Hard-coded Secrets")
             .when(f["has_crypto"] & py_search(code, r"md5|sha1", True), "Weak Cryptography")
             .otherwise("Potential Vulnerability"))
-
-
-def with_rules(df: DataFrame) -> DataFrame:
-    """Convenience: all rule outputs of a chunk table in one projection."""
-    c = _code()
-    return df.select("*", c_weakness_tags(c).alias("probable_cwes"), chunk_weak_labels(c).alias("labels"))

@@ -198,7 +198,7 @@ def nvd_records(items: DataFrame) -> DataFrame:
 def _reference_url(r: Column) -> Column:
     """A plain URL as is; a JSON object text gives its url; anything else null."""
     t = F.trim(r)
-    return F.when(t.startswith("{"), F.get_json_object(r, "$.url")).when(t != "", r)
+    return F.when(t.startswith("{"), F.get_json_object(r, "$.url")).when(t.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://\S+$"), r)
 
 
 def normalize_ghsa(rows: DataFrame) -> DataFrame:
