@@ -21,6 +21,8 @@ BAND = 4
 MARGIN = 0.16
 #: Rounds in which each document tries one leader only.
 SINGLE_ROUNDS = 2
+#: Successive rounds without a new link that end the search.
+IDLE_ROUNDS = 2
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
@@ -154,7 +156,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
     two leaders, and members are compared with leaders, not with each other.
     In the first rounds each document tries one leader, which joins most of a
     large group.  Later rounds elect new leaders in buckets that still hold
-    several components, try them all, and stop when they link nothing more.
+    several components and try one for each other component, until two rounds
+    in a row link nothing more.
     """
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
     all_docs = written(sketched(words, width), "near-copies-sketches")
@@ -189,7 +192,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
                    .mapInArrow(full, "id long, shingles array<long>"), "near-copies-sets")
     slim = one.select("id", "n_shingles", "sketch")
 
-    links, roots = None, None
+    links, roots, idle = None, None, 0
     for salt in count():
         state = members.withColumn("root", F.col("id")) if roots is None else (
             members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
@@ -198,8 +201,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
                                              F.min("root").alias("r"), F.max("root").alias("s")).filter("r <> s"))
         tries = (state.join(leaders, "band").select("id", "root", F.explode(F.array("x", "y")).alias("lead"))
                  .filter("root <> lead.root"))
-        if salt < SINGLE_ROUNDS:
-            tries = tries.groupBy("id").agg(F.min("lead").alias("lead"))
+        against = ["id"] if salt < SINGLE_ROUNDS else ["id", F.col("lead.root").alias("other")]
+        tries = tries.groupBy(*against).agg(F.min("lead").alias("lead"))
         pairs = (tries.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
         likely = (pairs.join(slim.toDF("a", "n", "s"), "a").join(slim.toDF("b", "m", "t"), "b")
                   .filter(similar("s", "t", "n", "m") >= threshold - MARGIN).select("a", "b"))
@@ -208,9 +211,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
                  .filter(both * 100 >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"))
         found = written(found, "near-copies-links")
         if found.isEmpty():
-            if salt < SINGLE_ROUNDS:
+            idle += 1
+            if salt < SINGLE_ROUNDS or idle < IDLE_ROUNDS:
                 continue
             break
+        idle = 0
         links = found if links is None else links.union(found)
         roots = components(links)
 
