@@ -19,8 +19,10 @@ REGISTERS, BASE, LARGEST = 128, 1.02, 2000
 BAND = 4
 #: Candidates whose estimated similarity is this far below the threshold are dropped: four standard errors.
 MARGIN = 0.16
-#: Rounds in which each document tries one leader only.
+#: Rounds in which each document tries only the leader that it shares most buckets with.
 SINGLE_ROUNDS = 2
+#: The search ends after this many full rounds in a row, each with new leaders, that link nothing.
+QUIET_ROUNDS = 2
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
@@ -152,9 +154,12 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
 
     Documents with the same set are one from here on.  Every band bucket elects
     two leaders, and members are compared with leaders, not with each other.
-    In the first rounds each document tries one leader, which joins most of a
-    large group.  Later rounds elect new leaders in buckets that still hold
-    several components, try them all, and stop when they link nothing more.
+    One leader is from the component with the smallest id, as the largest
+    mostly is; its members wait for the others to try it.  The second is from
+    any other component, each having one vote however large it is.
+    In the first rounds each document tries the leader met in most of its
+    buckets, which joins most of a large group.  Later rounds elect new leaders in buckets that still hold
+    several components and try them all, until ``QUIET_ROUNDS`` link nothing more.
     """
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
     all_docs = written(sketched(words, width), "near-copies-sketches")
@@ -187,20 +192,26 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
     chosen = docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(needed, "id", "left_semi")
     sets = written(chosen.dropDuplicates(["id"]).select("id", word_hashes(F.col(text_col)).alias("words"))
                    .mapInArrow(full, "id long, shingles array<long>"), "near-copies-sets")
-    slim = one.select("id", "n_shingles", "sketch")
+    slim = written(one.select("id", "n_shingles", "sketch").join(needed, "id", "left_semi"), "near-copies-compared")
 
-    links, roots = None, None
+    links, roots, tried, quiet = None, None, None, 0
     for salt in count():
         state = members.withColumn("root", F.col("id")) if roots is None else (
             members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
         order = F.struct(F.xxhash64("id", F.lit(salt)), "id", "root")
-        leaders = (state.groupBy("band").agg(F.min(order).alias("x"), F.max(order).alias("y"),
-                                             F.min("root").alias("r"), F.max("root").alias("s")).filter("r <> s"))
-        tries = (state.join(leaders, "band").select("id", "root", F.explode(F.array("x", "y")).alias("lead"))
-                 .filter("root <> lead.root"))
+        heads = state.groupBy("band", "root").agg(F.min(order).alias("head"))
+        leaders = (heads.groupBy("band").agg(F.min_by("head", "root").alias("x"), F.min("head").alias("y"),
+                                             F.max("head").alias("z")).filter("y.root <> z.root")
+                   .select("band", "x", F.when(F.col("y.root") == F.col("x.root"), F.col("z"))
+                           .otherwise(F.col("y")).alias("y")))
+        tries = (state.join(leaders, "band").filter("root <> x.root")
+                 .select("id", "root", F.explode(F.array("x", "y")).alias("lead")).filter("root <> lead.root"))
         if salt < SINGLE_ROUNDS:
-            tries = tries.groupBy("id").agg(F.min("lead").alias("lead"))
+            tries = (tries.groupBy("id", "lead").agg(F.count(F.lit(1)).alias("n"))
+                     .groupBy("id").agg(F.max_by("lead", F.struct("n", "lead")).alias("lead")))
         pairs = (tries.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
+        pairs = written(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-copies-pairs")
+        tried = pairs if tried is None else tried.union(pairs)
         likely = (pairs.join(slim.toDF("a", "n", "s"), "a").join(slim.toDF("b", "m", "t"), "b")
                   .filter(similar("s", "t", "n", "m") >= threshold - MARGIN).select("a", "b"))
         both = F.size(F.array_intersect("p", "q"))
@@ -208,9 +219,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
                  .filter(both * 100 >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"))
         found = written(found, "near-copies-links")
         if found.isEmpty():
-            if salt < SINGLE_ROUNDS:
-                continue
-            break
+            quiet += salt >= SINGLE_ROUNDS
+            if quiet == QUIET_ROUNDS:
+                break
+            continue
+        quiet = 0
         links = found if links is None else links.union(found)
         roots = components(links)
 
