@@ -105,10 +105,10 @@ def select_advisories(advisories: DataFrame, ghsa: DataFrame | None = None, star
 
 
 def filter_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Advisories published in 2020-2023 with an npm package, newest 100 first."""
+    """Advisories published in 2020-2023 with an npm package."""
     return select_advisories(unified(spark, tables_dir), ghsa_table(spark, tables_dir),
                              start=dt.datetime(2020, 1, 1), end=dt.datetime(2023, 12, 31, 23, 59, 59),
-                             ecosystem="npm", max_rows=100)
+                             ecosystem="npm")
 
 
 def ordered_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
