@@ -101,7 +101,7 @@ def select_advisories(advisories: DataFrame, ghsa: DataFrame | None = None, star
         out = out.join(eco, ["vulnerability_id", "source"], "left_semi")
     if max_rows is not None:
         out = out.orderBy(F.desc("published_date"), F.asc("vulnerability_id")).limit(max_rows)
-    return out
+    return out.select(*advisories.columns)
 
 
 def filter_advisories(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cwelake.operators import char_tfidf as ct
 from cwelake.operators import chunking as ch
 from cwelake.operators import code_features as cf
 from cwelake.sources.source_tree import MINING_SKIP_WORDS
@@ -124,3 +125,15 @@ def code_features_13(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mining_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source tree with the mining skip words (tests, examples and samples left out)."""
     return tree(spark, tables_dir, skip_words=MINING_SKIP_WORDS)
+
+
+def char_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the 5,000 most frequent character 1- to 3-grams in each function."""
+    return ct.tfidf(read_table(spark, tables_dir, "code_functions").select("commit_id", "func"), "commit_id", "func",
+                    lambda text: ct.char_terms(text, 1, 3))
+
+
+def char_wb_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the 5,000 most frequent 1- to 3-grams inside words, found in two functions or more."""
+    return ct.tfidf(read_table(spark, tables_dir, "code_functions").select("commit_id", "func"), "commit_id", "func",
+                    lambda text: ct.word_char_terms(text, 1, 3), min_df=2)
