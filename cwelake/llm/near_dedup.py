@@ -1,28 +1,24 @@
-"""Near-duplicate documents: SetSketch registers propose links, full shingle sets confirm them."""
+"""Near-duplicate documents: sets that are similar enough share one of their rarest shingles."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cwelake.llm.common import ascii_lower, written
 
-#: Registers of a sketch, the base of their exponential spacing and the largest value.
-REGISTERS, BASE, LARGEST = 128, 1.02, 2000
-#: A band is this many registers; documents that agree on a whole band are candidates.
-BAND = 4
-#: Candidates whose estimated similarity is this far below the threshold are dropped: four standard errors.
-MARGIN = 0.16
-#: Rounds in which each document tries only the leader that it shares most buckets with.
-SINGLE_ROUNDS = 2
-#: The search ends after this many full rounds in a row, each with new leaders, that link nothing.
-QUIET_ROUNDS = 2
+#: One document in so many is looked at to learn which shingles are frequent, and how many of them tasks hold.
+SAMPLE, FREQUENT = 16, 1 << 18
+#: Shingles that more documents than this share elect leaders before all pairs are compared.
+CROWD = 16
+#: Leaders are elected again as long as at least this part of the documents that try one are linked to it.
+WORTHWHILE = 0.25
+#: Documents of one shingle that a task compares others with.
+SLICE = 1000
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
@@ -50,47 +46,6 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(total)
 
 
-def sketch(shingles: np.ndarray, doc: np.ndarray, docs: int) -> np.ndarray:
-    """SetSketch registers of many sets at once, one row of ``REGISTERS`` per document.
-
-    Each shingle sends out points of a Poisson process, every one to a random
-    register, which keeps the earliest.  That makes register minima exponential
-    with the set's size as rate.  A shingle stops once its next point is later
-    than all its document's registers.  Registers hold the minima on a
-    logarithmic scale, so merging two sketches takes the larger values.
-    """
-    least = np.full((docs, REGISTERS), np.inf)
-    flat, state, time = least.reshape(-1), shingles, np.zeros(len(shingles))
-    bits = np.uint64(64 - (REGISTERS - 1).bit_length())
-    while len(state):
-        state = _mixed(state + _MIX[2])
-        time = time - np.log(((state >> np.uint64(11)) + 0.5) / 2.0 ** 53) / REGISTERS
-        np.minimum.at(flat, doc * REGISTERS + ((state * _MIX[2]) >> bits).astype(np.int64), time)
-        first = np.flatnonzero(np.diff(doc, prepend=-1))
-        limit = np.repeat(least[doc[first]].max(1), np.diff(first, append=len(doc)))
-        on = time < limit
-        state, time, doc = state[on], time[on], doc[on]
-    with np.errstate(divide="ignore"):
-        level = np.floor(LARGEST * 0.6 - np.log(least) / np.log(BASE))
-    return np.clip(level, 0, LARGEST).astype(np.int16)
-
-
-def estimate_similarity(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
-    """Most likely Jaccard similarity given which registers are larger, smaller and equal, and both set sizes."""
-    larger, smaller = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
-    u = (size_a / (size_a + size_b))[:, None]
-    v = 1 - u
-    j = np.linspace(0, 1, 101)[None, :] * np.minimum(u / v, v / u)
-
-    def exceeds(x):
-        return -np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE)
-
-    up, down = np.maximum(exceeds(u - v * j), 1e-12), np.maximum(exceeds(v - u * j), 1e-12)
-    likely = (larger * np.log(up) + smaller * np.log(down)
-              + (REGISTERS - larger - smaller) * np.log(np.maximum(1 - up - down, 1e-12)))
-    return np.take_along_axis(j, likely.argmax(1)[:, None], 1)[:, 0]
-
-
 def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     lists = batch.column(1)
     words = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -98,28 +53,50 @@ def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
     return [shingle_set(words[a:b], width) for a, b in zip(at[:-1], at[1:])]
 
 
-def sketched(docs: DataFrame, width: int) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, print`` (128 bits that identify the set), ``sketch`` and ``bands``."""
+def frequent_shingles(words: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample share, sorted, and in how many they are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingle, n = np.unique(np.concatenate(_sets(batch, width)), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(shingle.view(np.int64)), pa.array(n)], ["shingle", "n"])
+
+    some = words.filter(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0)
+    top = (some.mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).filter("n > 2")
+           .orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow())
+    shingle = top["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingle)
+    return shingle[order], top["n"].to_numpy()[order]
+
+
+def shingled(words: DataFrame, width: int) -> DataFrame:
+    """Per document: ``doc_id, n_shingles, print`` (128 bits that identify the set) and ``shingles``.
+
+    Shingles are in one order for all documents: frequent ones last, others by
+    their hash.  Any such order gives the same near copies; this one is fast.
+    """
+    frequent = words.sparkSession.sparkContext.broadcast(frequent_shingles(words, width))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, often = frequent.value
         for whole in batches:
             for at in range(0, whole.num_rows, 2048):
                 batch = whole.slice(at, 2048)
                 sets = _sets(batch, width)
-                sizes = np.array([len(s) for s in sets])
-                flat, doc = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-                levels = sketch(flat, doc, len(sets))
                 prints = [_mixed(s).sum().tobytes() + _mixed(s ^ _MIX[0]).sum().tobytes() for s in sets]
-                key = np.broadcast_to(np.arange(REGISTERS // BAND, dtype=np.uint64), (len(sets), REGISTERS // BAND))
-                for i in range(BAND):
-                    key = _mixed(key * _MIX[2] + levels[:, i::BAND].astype(np.uint64))
-                places = np.arange(len(sets) + 1, dtype=np.int32) * (REGISTERS // BAND)
+                places = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+                flat = np.concatenate(sets)
+                if len(known):
+                    i = np.minimum(np.searchsorted(known, flat), len(known) - 1)
+                    n = np.where(known[i] == flat, often[i], 0)
+                    for doc in np.unique(np.searchsorted(places, np.flatnonzero(n), "right") - 1):
+                        part = slice(places[doc], places[doc + 1])
+                        flat[part] = flat[part][np.argsort(n[part], kind="stable")]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(sizes), pa.array(prints, pa.binary()),
-                     pa.array([r.tobytes() for r in levels], pa.binary()),
-                     pa.ListArray.from_arrays(places, key.reshape(-1).view(np.int64))],
-                    ["doc_id", "n_shingles", "print", "sketch", "bands"])
+                    [batch.column(0), pa.array(np.diff(places).astype(np.int64)), pa.array(prints, pa.binary()),
+                     pa.ListArray.from_arrays(places, flat.view(np.int64))],
+                    ["doc_id", "n_shingles", "print", "shingles"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, print binary, sketch binary, bands array<long>")
+    return words.mapInArrow(run, "doc_id long, n_shingles long, print binary, shingles array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -143,6 +120,61 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    if roots is None:
+        return members.withColumn("root", F.col("id"))
+    return members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+
+
+def leader_pairs(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """``a, b``: each document of a crowded shingle with the leader that most of its shingles elect.
+
+    Leaders are documents without links whose rare shingles most others share,
+    as those of an original are that was copied and edited many times.
+    """
+    crowded = members.filter(F.col("docs") > CROWD)
+    weight = crowded.groupBy("id").agg((F.sum("docs") / F.first("rare")).alias("weight"))
+    state = _with_roots(crowded.join(weight, "id"), roots)
+    lead = F.struct((F.col("root") == F.col("id")).alias("free"), "weight", "id", "root")
+    leaders = (state.groupBy("shingle").agg(F.max(lead).alias("lead"), F.min("root").alias("x"), F.max("root").alias("y"))
+               .filter("x <> y").select("shingle", F.col("lead.id").alias("lead"), F.col("lead.root").alias("lead_root")))
+    return (state.join(leaders, "shingle").filter("root <> lead_root").groupBy("id", "lead")
+            .agg(F.count(F.lit(1)).alias("n")).groupBy("id").agg(F.max_by("lead", F.struct("n", "lead")).alias("lead"))
+            .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")))
+
+
+def all_pairs(members: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
+    """``a, b``: every pair of different components that can be similar enough.
+
+    Documents of a shingle's largest component are not paired with each other,
+    so a large group that is linked already costs little.  The other side of a
+    frequent shingle is cut into slices, which go to different tasks.  Shingles
+    that both documents have, but not both among their rare ones, all lie
+    beyond the rare ones of one of the two; that bounds what they can share.
+    """
+    state = _with_roots(members, roots)
+    sizes = state.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
+                                          F.sum("n").alias("all"), F.count(F.lit(1)).alias("roots"))
+             .filter("roots > 1").select("shingle", "largest", F.ceil(F.col("all") / SLICE).cast("int").alias("slices")))
+    rows = written(state.join(mixed, "shingle").select("shingle", "id", "root", "n_shingles", "rare", "largest", "slices"),
+                   "near-copies-mixed")
+    left = rows.filter("root <> largest").select(
+        "shingle", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("id").alias("a"),
+        F.col("root").alias("root_a"), F.col("n_shingles").alias("n"), F.col("rare").alias("p"))
+    right = rows.select("shingle", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int").alias("slice"),
+                        F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("m"),
+                        F.col("rare").alias("q"), (F.col("root") == F.col("largest")).alias("in_largest"))
+    near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    rest = F.greatest(F.col("n") - F.col("p"), F.col("m") - F.col("q"))
+    return (left.join(right, ["shingle", "slice"]).filter((F.col("root_a") != F.col("root_b")) & near)
+            .filter("in_largest or a < b")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                    (F.col("n") + F.col("m")).alias("both"), rest.alias("rest"))
+            .groupBy("a", "b", "both", "rest").agg(F.count(F.lit(1)).alias("shared"))
+            .filter((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("both") * percent).select("a", "b"))
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
@@ -152,86 +184,56 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
     smallest id that links lead to, and that document is kept.  Texts without
     words are linked with nothing; rows that repeat an id share one verdict.
 
-    Documents with the same set are one from here on.  Every band bucket elects
-    two leaders, and members are compared with leaders, not with each other.
-    One leader is from the component with the smallest id, as the largest
-    mostly is; its members wait for the others to try it.  The second is from
-    any other component, each having one vote however large it is.
-    In the first rounds each document tries the leader met in most of its
-    buckets, which joins most of a large group.  Later rounds elect new leaders in buckets that still hold
-    several components and try them all, until ``QUIET_ROUNDS`` link nothing more.
+    Documents with the same set are one from here on.  With all shingles in one
+    order, two sets that are similar enough have a shingle in common among the
+    first n - threshold * n + 1 of each, its rare ones.  Documents that share
+    one are compared by their full sets, so no link is missed.  Before that,
+    shingles that many documents share elect leaders and link most of a large
+    group to them, which spares comparing its members with each other.
     """
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
-    all_docs = written(sketched(words, width), "near-copies-sketches")
-    groups = all_docs.filter("n_shingles > 0").groupBy("print").agg(F.min("doc_id").alias("id"))
-    groups = written(groups, "near-copies-groups")
-    one = all_docs.join(groups, (all_docs["print"] == groups["print"]) & (F.col("doc_id") == F.col("id")), "left_semi")
-    one = one.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "n_shingles", "sketch", "bands")
-    spread = one.select("id", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("band")
-    members = written(spread.join(shared, "band"), "near-copies-members")
-
-    needed = written(members.select("id").distinct(), "near-copies-needed")
+    all_docs = written(shingled(words, width).withColumn("id", F.monotonically_increasing_id()), "near-copies-sets")
+    groups = written(all_docs.filter("n_shingles > 0").groupBy("print")
+                     .agg(F.min("id").alias("id"), F.min("doc_id").alias("first_doc")), "near-copies-groups")
     percent = round(100 * threshold)
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = _sets(batch, width)
-            places = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(places, np.concatenate(sets).view(np.int64))],
-                ["id", "shingles"])
-
-    @F.pandas_udf("double")
-    def similar(a: pd.Series, b: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
-        if not len(a):
-            return pd.Series([], dtype=float)
-        left, right = (np.frombuffer(b"".join(s), np.int16).reshape(len(s), REGISTERS) for s in (a, b))
-        return pd.Series(estimate_similarity(left, right, n.to_numpy(float), m.to_numpy(float)))
-
-    chosen = docs.select(F.col(id_col).cast("long").alias("id"), text_col).join(needed, "id", "left_semi")
-    sets = written(chosen.dropDuplicates(["id"]).select("id", word_hashes(F.col(text_col)).alias("words"))
-                   .mapInArrow(full, "id long, shingles array<long>"), "near-copies-sets")
-    slim = written(one.select("id", "n_shingles", "sketch").join(needed, "id", "left_semi"), "near-copies-compared")
-
-    links, roots, tried, quiet = None, None, None, 0
-    for salt in count():
-        state = members.withColumn("root", F.col("id")) if roots is None else (
-            members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-        order = F.struct(F.xxhash64("id", F.lit(salt)), "id", "root")
-        heads = state.groupBy("band", "root").agg(F.min(order).alias("head"))
-        leaders = (heads.groupBy("band").agg(F.min_by("head", "root").alias("x"), F.min("head").alias("y"),
-                                             F.max("head").alias("z")).filter("y.root <> z.root")
-                   .select("band", "x", F.when(F.col("y.root") == F.col("x.root"), F.col("z"))
-                           .otherwise(F.col("y")).alias("y")))
-        tries = (state.join(leaders, "band").filter("root <> x.root")
-                 .select("id", "root", F.explode(F.array("x", "y")).alias("lead")).filter("root <> lead.root"))
-        if salt < SINGLE_ROUNDS:
-            tries = (tries.groupBy("id", "lead").agg(F.count(F.lit(1)).alias("n"))
-                     .groupBy("id").agg(F.max_by("lead", F.struct("n", "lead")).alias("lead")))
-        pairs = (tries.select(F.least("id", "lead.id").alias("a"), F.greatest("id", "lead.id").alias("b")).distinct())
-        pairs = written(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-copies-pairs")
-        tried = pairs if tried is None else tried.union(pairs)
-        likely = (pairs.join(slim.toDF("a", "n", "s"), "a").join(slim.toDF("b", "m", "t"), "b")
-                  .filter(similar("s", "t", "n", "m") >= threshold - MARGIN).select("a", "b"))
+    rare = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1).cast("int")
+    spread = (all_docs.filter("n_shingles > 0")
+              .select("id", "n_shingles", rare.alias("rare"), F.slice("shingles", F.lit(1), rare).alias("first"))
+              .join(groups.select("id"), "id", "left_semi")
+              .select("id", "n_shingles", "rare", F.explode("first").alias("shingle")))
+    shared = spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
+    members = written(spread.join(shared, "shingle"), "near-copies-members")
+    sets = all_docs.select("id", "shingles")
+
+    def linked(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("p", "q"))
-        found = (likely.join(sets.toDF("a", "p"), "a").join(sets.toDF("b", "q"), "b")
-                 .filter(both * 100 >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"))
-        found = written(found, "near-copies-links")
-        if found.isEmpty():
-            quiet += salt >= SINGLE_ROUNDS
-            if quiet == QUIET_ROUNDS:
-                break
-            continue
-        quiet = 0
-        links = found if links is None else links.union(found)
-        roots = components(links)
-
-    final = groups if roots is None else (groups.join(roots, "id", "left")
-                                          .select("print", F.coalesce("root", "id").alias("id")))
+        return written(pairs.join(sets.toDF("a", "p"), "a").join(sets.toDF("b", "q"), "b")
+                       .filter(both * 100 >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"),
+                       "near-copies-links")
+
+    links, roots = None, None
+    while True:
+        pairs = written(leader_pairs(members, roots), "near-copies-pairs")
+        found = linked(pairs)
+        n = found.count()
+        if n:
+            links = found if links is None else links.union(found)
+            roots = components(links)
+        if n <= WORTHWHILE * pairs.count():
+            break
+    found = linked(written(all_pairs(members, roots, percent), "near-copies-pairs"))
+    if not found.isEmpty():
+        roots = components(found if links is None else links.union(found))
+
+    final = groups.select("print", F.col("first_doc").alias("component_id"))
+    if roots is not None:
+        named = roots.join(groups, "id")
+        first = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
+        final = groups.join(named.select("id", "root").join(first, "root"), "id", "left").select(
+            "print", F.coalesce("component_id", "first_doc").alias("component_id"))
     return (all_docs.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("print")).alias("print"))
             .join(final, "print", "left")
-            .select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("component_id"))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 

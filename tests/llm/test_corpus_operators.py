@@ -225,6 +225,20 @@ def test_near_copies_equal_brute_force(spark):
     assert near_dedup.near_copies(table.limit(0)).count() == 0
 
 
+def test_edited_copies_meet_their_original(spark):
+    """Each copy is near the original in the middle, but not near any other copy."""
+    rng = random.Random(4)
+    original = [f"w{rng.randrange(10 ** 6)}" for _ in range(400)]
+    rows = []
+    for i in range(401):
+        words = list(original)
+        for at in rng.sample(range(5, 395, 10), 8 if i != 200 else 0):
+            words[at] = f"new{i}x{at}"
+        rows.append((i, " ".join(words)))
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+
+
 def test_personal_data_spans(spark):
     texts = {1: "Mail a.b@c.example.org, or x@y@z.com!", 2: "é 10.0.0.255 and 10.0.0.256", 3: None, 4: "",
              5: "card 4111 1111-1111 1111, not 4111111111111112", 6: "+1 (017) 555-7713 now",
