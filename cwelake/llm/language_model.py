@@ -19,8 +19,10 @@ from cwelake.llm.common import ascii_lower, written
 
 #: Longest context in bytes; with its symbol it must fit into 64 bits.
 ORDER = 5
-#: Nodes of the trie that scoring tasks hold in memory; beyond it the rarest stay out and escapes cover them.
+#: Nodes of the trie, or scores of frequent grams if there are more nodes, that scoring tasks hold in memory.
 MOST_NODES = 3_000_000
+#: Nodes that one task holds while it scores the grams of a larger trie.
+PART_NODES = 100_000
 #: The most frequent words, whose counts scoring tasks hold in memory. Others are looked up by a join.
 COMMON_WORDS = 1 << 17
 #: Bytes handled at once, and the symbols before and after each text; neither occurs in normalised UTF-8.
@@ -63,22 +65,43 @@ def count_grams(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def trie_nodes(grams: DataFrame, most: int = MOST_NODES) -> DataFrame:
-    """``size, gram, n``: counts of every context and symbol of 1 to ``ORDER`` + 1 bytes.
-
-    If there are more than ``most``, those seen fewer than 2, 4, 8... times
-    are left out; a kept node's shorter forms are at least as frequent, so
-    they are kept too.
-    """
+def trie_nodes(grams: DataFrame) -> DataFrame:
+    """``size, gram, n``: counts of every context and symbol of 1 to ``ORDER`` + 1 bytes."""
     size = F.explode(F.sequence(F.lit(1), F.lit(ORDER + 1))).alias("size")
     mask = F.element_at(F.array(*[F.lit((1 << 8 * s) - 1) for s in range(1, ORDER + 2)]), F.col("size"))
-    nodes = written(grams.select(size, "gram", "n").groupBy("size", F.col("gram").bitwiseAND(mask).alias("gram"))
-                    .agg(F.sum("n").alias("n")), "trie-nodes")
-    by_scale = dict(nodes.groupBy(F.floor(F.log2("n")).cast("int").alias("s")).count().collect())
+    return written(grams.select(size, "gram", "n").groupBy("size", F.col("gram").bitwiseAND(mask).alias("gram"))
+                   .agg(F.sum("n").alias("n")), "trie-nodes")
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Rows of ``counts`` with ``n`` from 1, 2, 4, 8... on, the first bound that leaves at most ``most``."""
+    by_scale = dict(counts.groupBy(F.floor(F.log2("n")).cast("int").alias("s")).count().collect())
     least = 0
     while sum(n for s, n in by_scale.items() if s >= least) > most:
         least += 1
-    return nodes.filter(F.col("n") >= 2 ** least)
+    return counts.filter(F.col("n") >= 2 ** least)
+
+
+def gram_scores(nodes: DataFrame, grams: DataFrame) -> DataFrame:
+    """``gram, n, value``: the log10 probability of each of ``grams`` given all ``nodes``.
+
+    What a gram needs of the trie shares the last two bytes of its context,
+    apart from the nodes of one and two bytes, which every task gets.
+    """
+    short = nodes.filter("size <= 2").toArrow()
+    short = grams.sparkSession.sparkContext.broadcast([short[c].to_numpy() for c in ("size", "gram", "n")])
+    parts = nodes.count() // PART_NODES + 1
+    part = F.pmod(F.xxhash64(F.shiftrightunsigned("gram", 8).bitwiseAND(F.lit(0xFFFF))), F.lit(parts)).alias("part")
+
+    def run(long: pa.Table, wanted: pa.Table) -> pa.Table:
+        model = ByteModel(*[np.concatenate([s, long[c].to_numpy()]) for s, c in zip(short.value, ("size", "gram", "n"))])
+        model.fill_levels()
+        value = model.by_escapes(wanted["gram"].to_numpy().astype(np.uint64))
+        return pa.table({"gram": wanted["gram"], "n": wanted["n"], "value": value})
+
+    return written(nodes.filter("size > 2").select("size", "gram", "n", part).groupBy("part")
+                   .cogroup(grams.select("gram", "n", part).groupBy("part"))
+                   .applyInArrow(run, "gram long, n long, value double"), "gram-scores")
 
 
 class ByteModel:
@@ -88,8 +111,8 @@ class ByteModel:
         self.nodes = size.astype(np.int8), gram, n
         self.levels: list[tuple] = []
 
-    def prepare(self) -> None:
-        """Build the lookup tables from the nodes; every worker process does it once."""
+    def fill_levels(self) -> None:
+        """Sort the nodes by length and sum up what follows each context."""
         size, gram, n = self.nodes
         for k in range(1, ORDER + 2):
             at = size == k
@@ -104,7 +127,14 @@ class ByteModel:
                 shorter = key & np.uint64((1 << 8 * (k - 1)) - 1)
                 inherited = np.add.reduceat(short_count[np.searchsorted(short_key, shorter)], first)
             self.levels.append((key, count, context, total, kinds, inherited))
-        longest = self.levels[-1][0][np.argsort(self.levels[-1][1], kind="stable")]
+
+    def prepare(self) -> None:
+        """Build the lookup tables from the nodes; every worker process does it once."""
+        self.fill_levels()
+        self.fill_slots(self.levels[-1][0][np.argsort(self.levels[-1][1], kind="stable")])
+
+    def fill_slots(self, longest: np.ndarray) -> None:
+        """Keep the probabilities of full grams, given from rare to frequent, where they are found at once."""
         self.slot_key = np.full(1 << _BITS, np.iinfo(np.uint64).max)
         self.slot_value = np.zeros(1 << _BITS)
         slot = self._slot(longest)
@@ -139,12 +169,12 @@ class ByteModel:
         out[on] -= np.log10(np.maximum(256 - kinds_out[on], 1))
         return out
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text with its end."""
+    def score(self, texts: list[bytes]) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Log10 probability of each text with its end, and the grams of each text that it leaves out as unknown."""
         if not self.levels:
             self.prepare()
         data, first = _symbols(texts)
-        value = np.zeros(len(data))
+        value, places, unknown = np.zeros(len(data)), [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for a, gram in _grams(data):
             slot = self._slot(gram)
             part = self.slot_value[slot]
@@ -152,11 +182,36 @@ class ByteModel:
             kinds, back = np.unique(gram[miss], return_inverse=True)
             part[miss] = self.by_escapes(kinds)[back]
             part[(gram & np.uint64(255)) == START[0]] = 0
+            lost = np.flatnonzero(np.isnan(part))
+            places.append(a + lost)
+            unknown.append(gram[lost].astype(np.int64))
+            part[lost] = 0
             value[a:a + len(part)] = part
-        return np.add.reduceat(value, first)
+        cuts = np.searchsorted(np.concatenate(places), first[1:])
+        return np.add.reduceat(value, first), np.split(np.concatenate(unknown), cuts)
+
+
+class FrequentGrams(ByteModel):
+    """Known log10 probabilities of frequent grams; those of others are not a number."""
+
+    def __init__(self, gram: np.ndarray, n: np.ndarray, value: np.ndarray):
+        order = np.argsort(gram)
+        self.gram, self.n, self.value = gram[order].astype(np.uint64), n[order], value[order]
+        self.levels = []
+
+    def prepare(self) -> None:
+        self.levels = [()]
+        self.fill_slots(self.gram[np.argsort(self.n, kind="stable")])
+
+    def by_escapes(self, gram: np.ndarray) -> np.ndarray:
+        if not len(self.gram):
+            return np.full(len(gram), np.nan)
+        i = np.minimum(np.searchsorted(self.gram, gram), len(self.gram) - 1)
+        return np.where(self.gram[i] == gram, self.value[i], np.nan)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                most_nodes: int = MOST_NODES) -> DataFrame:
     """Score every text of ``docs`` with a model learnt from ``training``.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``.
@@ -166,8 +221,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     alone; rows that repeat an id are scored each for itself; without training
     texts every byte is equally likely.
 
-    Counts cover all training texts.  Tasks hold a bounded number of trie nodes
-    and common words; the words outside that list go through a join.
+    Counts cover all training texts.  Tasks hold the trie if it has at most
+    ``most_nodes`` nodes.  The grams of a larger one are scored apart, by all
+    its nodes; tasks hold the frequent ones and a join adds the others, as it
+    does for words.  Scores are the same either way.
     """
     spark = docs.sparkSession
     lines = training.select(normalised(F.col(text_col)).alias("line"))
@@ -177,8 +234,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     n_words, kinds = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     train_tokens, distinct = n_words + texts, kinds + (texts > 0)
     floor = float(np.log10(train_tokens + distinct + 1))
-    nodes = trie_nodes(count_grams(lines.select(F.col("line").cast("binary")))).toArrow()
-    model = spark.sparkContext.broadcast(ByteModel(*[nodes[c].to_numpy() for c in ("size", "gram", "n")]))
+    nodes, values = trie_nodes(count_grams(lines.select(F.col("line").cast("binary")))), None
+    if nodes.count() > most_nodes:
+        wanted = count_grams(docs.select(normalised(F.col(text_col)).cast("binary")))
+        values = gram_scores(nodes, wanted)
+        held = most_frequent(values, most_nodes).toArrow()
+        model = FrequentGrams(*[held[c].to_numpy() for c in ("gram", "n", "value")])
+    else:
+        held = nodes.toArrow()
+        model = ByteModel(*[held[c].to_numpy() for c in ("size", "gram", "n")])
+    model = spark.sparkContext.broadcast(model)
     top = vocabulary.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow()
     common = spark.sparkContext.broadcast(dict(zip(top["word"].to_pylist(),
                                                    np.log10(top["n"].to_numpy() + 1.0).tolist())))
@@ -197,19 +262,25 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                     tokens.append(len(parts) + 1)
                     found.append(len(parts) - len(rare[-1]))
                     logs.append(sum(v for v in values if v is not None))
-                score = model.value.score([t.encode() for t in texts])
+                score, unknown = model.value.score([t.encode() for t in texts])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(tokens, pa.int64()), pa.array(found, pa.int64()),
-                     pa.array(logs, pa.float64()), pa.array(score), pa.array(rare, pa.list_(pa.string()))],
-                    ["doc_id", "n_tokens", "n_found", "logs", "score", "rare"])
+                     pa.array(logs, pa.float64()), pa.array(score), pa.array(rare, pa.list_(pa.string())),
+                     pa.array(unknown, pa.list_(pa.int64()))],
+                    ["doc_id", "n_tokens", "n_found", "logs", "score", "rare", "unknown"])
 
     lines = docs.select(F.col(id_col).cast("long").alias("doc_id"), normalised(F.col(text_col)).alias("line"))
     scored = lines.mapInArrow(run, "doc_id long, n_tokens long, n_found long, logs double, score double, "
-                                   "rare array<string>")
+                                   "rare array<string>, unknown array<long>")
     scored = written(scored.withColumn("row", F.monotonically_increasing_id()), "text-scores")
     looked_up = (scored.select("row", F.explode("rare").alias("word")).groupBy("row", "word")
                  .agg(F.count(F.lit(1)).alias("times")).join(vocabulary, "word").groupBy("row")
                  .agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")))
+    if values is not None:
+        added = (scored.select("row", F.explode("unknown").alias("gram")).groupBy("row", "gram")
+                 .agg(F.count(F.lit(1)).alias("times")).join(values, "gram").groupBy("row")
+                 .agg(F.sum(F.col("times") * F.col("value")).alias("more_score")))
+        scored = scored.join(added, "row", "left").withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0)))
     end_known, end_log = int(texts > 0), float(np.log10(texts + 1))
     return scored.join(looked_up, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_found") + F.coalesce("more", F.lit(0)) + end_known).alias("n_known"),

@@ -156,6 +156,13 @@ def test_text_scores(docs):
     assert untrained[4] == pytest.approx(-np.log10(256))
 
 
+def test_text_scores_do_not_depend_on_what_tasks_hold(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_NODES", 500)
+    whole, parted = (by_id(language_model.score_texts(docs, docs.filter("doc_id < 9"), most_nodes=most), "score")
+                     for most in (10 ** 6, 300))
+    assert parted == pytest.approx(whole)
+
+
 def test_byte_model_beats_word_counts_on_held_out_texts(spark, data_root):
     held = queries.text_scores(spark, os.path.join(data_root, "sf0.1")).filter("held_out")
     model, words = held.agg(F.sum("score"), F.sum("base_score")).first()
