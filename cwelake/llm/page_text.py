@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,6 +23,15 @@ OUTSIDE_TAGS = frozenset("aside button dialog footer form header iframe menu nav
 ARTICLE_TAGS = frozenset(("article", "main"))
 #: Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: What may stand in a head; anything else ends it, as its end tag is optional.
+HEAD_TAGS = frozenset("base head html link meta noscript script style template title".split())
+_LIST_ENDS = BLOCK_TAGS - {"address", "div", "p"}
+_TABLE_PARTS = frozenset("tbody tfoot thead".split())
+#: Elements with an optional end tag: which open ones a new one ends, and which elements keep it from looking further out.
+ENDED_BY = {"li": ({"li"}, _LIST_ENDS), "dt": ({"dt", "dd"}, _LIST_ENDS), "dd": ({"dt", "dd"}, _LIST_ENDS),
+            "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
+            "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
+            "tr": ({"tr"}, {"table"}), **{t: (_TABLE_PARTS, {"table"}) for t in _TABLE_PARTS}}
 #: Words in class, id or role that name parts around an article, or the article.
 OUTSIDE_NAMES = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|"
                            r"disqus|footer|form|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|"
@@ -41,6 +50,7 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.count = Counter()
         self.made, self.silent, self.links = 0, 0, 0
         self.text: list[str] = []
         self.link_chars = 0
@@ -53,13 +63,32 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, parent, outside, article, self.link_chars, tag))
         self.text, self.link_chars = [], 0
 
+    def close_last(self, tags, within=()):
+        """End the innermost open element of ``tags`` and all in it, unless one of ``within`` is nearer."""
+        if not any(self.count[t] for t in tags):
+            return
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at][0] in tags:
+                for tag, *_ in self.open[at:]:
+                    self.count[tag] -= 1
+                    self.silent -= tag in SILENT_TAGS
+                    self.links -= tag == "a"
+                del self.open[at:]
+                return
+            if self.open[at][0] in within:
+                return
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.close_last(("head",))
         if tag in BLOCK_TAGS:
             self.end_block()
-            if self.open[-1][0] == "p" or tag == "li" == self.open[-1][0]:
-                self.open.pop()
+            if self.open[-1][0] == "p":
+                self.close_last(("p",))
         elif tag == "br":
             self.text.append(" ")
+        if tag in ENDED_BY:
+            self.close_last(*ENDED_BY[tag])
         if tag in VOID_TAGS:
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
@@ -69,21 +98,18 @@ class _Blocks(HTMLParser):
         article = article or tag in ARTICLE_TAGS or not root and bool(names and ARTICLE_NAMES.search(names))
         self.made += 1
         self.open.append((tag, self.made if tag in BLOCK_TAGS else self.open[-1][1], outside, article))
+        self.count[tag] += 1
         self.silent += tag in SILENT_TAGS
         self.links += tag == "a"
 
     def handle_endtag(self, tag):
         if tag in BLOCK_TAGS:
             self.end_block()
-        for at in range(len(self.open) - 1, max(0, len(self.open) - 200), -1):
-            if self.open[at][0] == tag:
-                gone = [o[0] for o in self.open[at:]]
-                self.silent -= sum(t in SILENT_TAGS for t in gone)
-                self.links -= gone.count("a")
-                del self.open[at:]
-                break
+        self.close_last((tag,))
 
     def handle_data(self, data):
+        if self.open[-1][0] == "head" and data.strip():
+            self.close_last(("head",))
         if not self.silent:
             self.text.append(data)
             if self.links:

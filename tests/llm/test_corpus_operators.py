@@ -191,6 +191,18 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert found == {1: f"Head {parts} Tail end.", 2: "", 3: "", 4: ""}
 
 
+@pytest.mark.parametrize("before", [
+    "<form><select>" + "<option>Country" * 300 + "</select></form>", "<nav>" + "<span>Item " * 300 + "</nav>",
+    "<nav><table>" + "<tr><td>Row<td>Cell" * 150 + "</table></nav>", "<nav><dl>" + "<dt>Word<dd>Sense" * 150 + "</dl></nav>"])
+def test_page_text_does_not_need_optional_end_tags(before):
+    article = "The article says all that it has to say."
+    html = f"<html><head><title>T</title><body>{before}<article><p>{article}</article>"
+    assert page_text.main_text(html) == article
+    deepest = page_text._Blocks()
+    deepest.feed("<form><select>" + "<option>Country" * 300)
+    assert len(deepest.open) == 4
+
+
 def test_content_side_is_the_cheapest_labelling():
     rng = random.Random(2)
     for _ in range(40):
