@@ -71,8 +71,8 @@ def fourier_map(w: np.ndarray, b: np.ndarray):
     return rff
 
 
-# Small presets that fit a laptop; larger ones are parameters of the same estimators.
-def candidates(num_features: int, preset: str = "small"):
+# The full presets are the default; "small" ones suit a quick trial on a laptop.
+def candidates(num_features: int, preset: str = "academic"):
     big = preset == "academic"
     return [
         ("random_forest", RandomForestClassifier(numTrees=500 if big else 60, maxDepth=30 if big else 10, seed=42)),

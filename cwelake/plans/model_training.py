@@ -24,7 +24,7 @@ from cwelake.plans.datasets import balanced_corpus
 from cwelake.session import run_dir
 
 
-def _train(spark: SparkSession, tables_dir: str, out: str, folds: int = 5, preset: str = "small", only=None):
+def _train(spark: SparkSession, tables_dir: str, out: str, folds: int = 5, preset: str = "academic", only=None):
     """Fit candidates (``only`` a subset of names); ``folds`` 0 skips cross-validation."""
     corpus = balanced_corpus(spark, tables_dir).withColumn("label", F.col("vulnerable").cast("double"))
     feats, names = md.featurize(corpus)
