@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cwelake.llm import (exact_dedup, language_model, mixing, near_dedup, packing, page_text, personal_data, sharding,
-                         toxicity, vector_search)
+from cwelake.llm import (exact_dedup, language_model, mixing, near_dedup, packing, page_text, pattern_packing, personal_data,
+                         sharding, toxicity, vector_search)
 from cwelake.sources.tables import read_table
 
 #: A text is toxic from this score on.
@@ -59,6 +59,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
 
 
+def fewest_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole documents tokenised and packed into as few sequences of at most 2048 tokens as possible."""
+    return pattern_packing.pack_by_patterns(read_table(spark, tables_dir, "documents"), tokenizer_file())
+
+
 def _id_hash(divisor: int):
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
 
