@@ -35,27 +35,43 @@ def word_char_terms(text: Column, lo: int, hi: int) -> Column:
     return F.flatten(F.transform(words, lambda w: _grams(F.concat(F.lit(" "), w, F.lit(" ")), lo, hi)))
 
 
-def tfidf(docs: DataFrame, id_col: str, text_col: str, terms, min_df: int = 1, max_terms: int = 5000) -> DataFrame:
-    """``id_col, term, weight`` of the ``max_terms`` most frequent terms; each document's weights have length 1.
+def term_counts(docs: DataFrame, id_cols: list[str], text_col: str, terms) -> tuple[DataFrame, Column]:
+    """``id_cols, doc, copies, term, n``, how often each text holds each term, and the number of documents.
 
     ``terms`` maps the text column to an array of terms.  Repeated rows are
-    counted once with their number and give repeated output.  Counts per
-    document are written once and serve both the vocabulary and the weights.
+    counted once, with their number as ``copies``.  The counts are written once
+    and serve both the vocabulary and the weights.
     """
-    spark = docs.sparkSession
-    same = docs.groupBy(id_col, text_col).agg(F.count(F.lit(1)).alias("copies"))
-    counts = (same.select(id_col, F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("doc"), "copies",
+    same = docs.groupBy(*id_cols, text_col).agg(F.count(F.lit(1)).alias("copies"))
+    counts = (same.select(*id_cols, F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("doc"), "copies",
                           terms(F.col(text_col)).alias("terms"))
-              .select(id_col, "doc", "copies", F.explode("terms").alias("term"))
-              .groupBy(id_col, "doc", "copies", "term").agg(F.count(F.lit(1)).alias("n")))
-    path = run_dir(spark, "term-counts")
+              .select(*id_cols, "doc", "copies", F.explode("terms").alias("term"))
+              .groupBy(*id_cols, "doc", "copies", "term").agg(F.count(F.lit(1)).alias("n")))
+    path = run_dir(docs.sparkSession, "term-counts")
     counts.write.parquet(path)
-    counts = spark.read.parquet(path)
-    vocabulary = (counts.groupBy("term").agg(F.sum("copies").alias("df"), F.sum(F.col("n") * F.col("copies")).alias("total"))
-                  .where(F.col("df") >= min_df).orderBy(F.desc("total"), "term").limit(max_terms))
-    rows = docs.agg(F.count(F.lit(1))).scalar()
-    weight = F.col("n") * (F.log((1 + rows) / (1 + F.col("df"))) + 1)
-    length = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(id_col, "doc")))
-    return (counts.join(F.broadcast(vocabulary), "term").withColumn("w", weight)
-            .select(id_col, "term", (F.col("w") / length).alias("weight"), "copies")
-            .select(id_col, "term", "weight", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy"))
+    return docs.sparkSession.read.parquet(path), docs.agg(F.count(F.lit(1))).scalar()
+
+
+def vocabulary(counts: DataFrame, rows: Column, min_df: int = 1, max_share: float = 1.0,
+               max_terms: int = 5000) -> DataFrame:
+    """``term, df, total, idf`` of the ``max_terms`` most frequent terms.
+
+    Terms in fewer than ``min_df`` documents or in more than ``max_share`` of them are left out.
+    """
+    return (counts.groupBy("term")
+            .agg(F.sum("copies").alias("df"), F.sum(F.col("n") * F.col("copies")).alias("total"))
+            .where((F.col("df") >= min_df) & (F.col("df") <= max_share * rows))
+            .orderBy(F.desc("total"), "term").limit(max_terms)
+            .withColumn("idf", F.log((1 + rows) / (1 + F.col("df"))) + 1))
+
+
+def tfidf(docs: DataFrame, id_cols: str | list[str], text_col: str, terms, min_df: int = 1, max_terms: int = 5000,
+          max_share: float = 1.0) -> DataFrame:
+    """``id_cols, term, weight`` of the most frequent terms; each document's weights have length 1."""
+    id_cols = [id_cols] if isinstance(id_cols, str) else id_cols
+    counts, rows = term_counts(docs, id_cols, text_col, terms)
+    kept = vocabulary(counts, rows, min_df, max_share, max_terms)
+    length = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy(*id_cols, "doc")))
+    return (counts.join(F.broadcast(kept), "term").withColumn("w", F.col("n") * F.col("idf"))
+            .select(*id_cols, "term", (F.col("w") / length).alias("weight"), "copies")
+            .select(*id_cols, "term", "weight", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy"))

@@ -1,140 +1,186 @@
-"""Training, selection, persistence and use of the vulnerable-code classifier.
-
-The featurised corpus is written once to the run folder and read back, so
-every candidate and every cross-validation fold reads the same materialised
-features instead of re-running the feature projection.
-"""
+"""Training, selection, persistence and inspection of the code classifiers."""
 
 from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import LogisticRegressionModel
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cwelake.functions.text import py_strip
-from cwelake.operators import chunking as ch
+from cwelake.operators import datasets as ds
+from cwelake.operators import learners
 from cwelake.operators import models as md
-from cwelake.operators import rules
-from cwelake.operators.findings import findings_by_cwe, top_vulnerable_files
-from cwelake.operators.ranking import positions_within
-from cwelake.plans.code_analysis import c_files
-from cwelake.plans.datasets import balanced_corpus
+from cwelake.plans.datasets import balanced_corpus, mined_samples, read_function_jsonl
 from cwelake.session import run_dir
 
-
-def _train(spark: SparkSession, tables_dir: str, out: str, folds: int = 5, preset: str = "academic", only=None):
-    """Fit candidates (``only`` a subset of names); ``folds`` 0 skips cross-validation."""
-    corpus = balanced_corpus(spark, tables_dir).withColumn("label", F.col("vulnerable").cast("double"))
-    feats, names = md.featurize(corpus)
-    feats.write.mode("errorifexists").parquet(f"{out}/features")
-    feats = spark.read.parquet(f"{out}/features")
-    train, test = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test")
-    stats = md.fit_scaler(train, names)
-    train, test = md.apply_scaler(train, stats, names), md.apply_scaler(test, stats, names)
-    ranked = positions_within(train.withColumn("_h", F.md5(F.concat(F.lit("cv|"), "sample_id"))),
-                              ["label"], ["_h"], name="_pos")
-    train_cv = ranked.withColumn("fold", (F.col("_pos") % folds).cast("int")).drop("_h", "_pos")
-    n_train, n_test = train.count(), test.count()
-    rows, fitted = [], {}
-    for name, est in md.candidates(len(names), preset):
-        if only is not None and name not in only:
-            continue
-        model, score = md.fit_candidate(name, est, train, len(names))
-        fitted[name] = (model, score)
-        m = md.binary_eval(score(test)).first()
-        cv = []
-        for k in range(folds):
-            _, s_k = md.fit_candidate(name, est, train_cv.where(F.col("fold") != k), len(names))
-            cv.append(md.binary_eval(s_k(train_cv.where(F.col("fold") == k))).first()["weighted_f1"])
-        mean = sum(cv) / len(cv) if cv else None
-        std = (sum((v - mean) ** 2 for v in cv) / len(cv)) ** 0.5 if cv else None
-        rows.append((name, n_train, n_test, float(m["accuracy"]), float(m["weighted_f1"]),
-                     None if m["roc_auc"] is None else float(m["roc_auc"]), mean, std))
-    best = max(range(len(rows)), key=lambda i: (rows[i][4], -i))
-    result = spark.createDataFrame(
-        [r + (i == best,) for i, r in enumerate(rows)],
-        "model string, train_rows long, test_rows long, accuracy double, weighted_f1 double, roc_auc double, "
-        "cv_f1_mean double, cv_f1_std double, selected boolean")
-    return result, rows[best][0], fitted, stats, names, test
-
-
-def _save(spark, out, selected, fitted, stats, names, result):
-    model, _ = fitted[selected]
-    md.save_model(model, f"{out}/model")
-    spark.createDataFrame([(n, m, s) for n, (m, s) in stats.items()], "feature string, mean double, std double") \
-        .write.mode("errorifexists").parquet(f"{out}/scaler")
-    spark.createDataFrame([("0.0", "SAFE"), ("1.0", "VULNERABLE")], "index string, label string") \
-        .write.mode("errorifexists").parquet(f"{out}/labels")
-    meta = {"selected": selected, "features": names, "classes": ["SAFE", "VULNERABLE"],
-            "results": [r.asDict() for r in result.collect()]}
-    spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "metadata string") \
-        .write.mode("errorifexists").json(f"{out}/metadata")
-
-
-def train_code_classifier(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit the four candidates on the balanced corpus, cross-validate, select by test weighted F1, save."""
-    out = output_dir or run_dir(spark, "train_code_classifier")
-    result, selected, fitted, stats, names, _ = _train(spark, tables_dir, out)
-    _save(spark, out, selected, fitted, stats, names, result)
-    return result
-
-
-def _load_scorer(selected: str, path: str, num_features: int):
-    from pyspark.ml.classification import (GBTClassificationModel, MultilayerPerceptronClassificationModel,
-                                           RandomForestClassificationModel)
-    loaders = {"random_forest": RandomForestClassificationModel, "gradient_boosting": GBTClassificationModel,
-               "mlp": MultilayerPerceptronClassificationModel, "svm": LogisticRegressionModel}
-    model = loaders[selected].load(path)
-    if selected == "svm":
-        w, b = md.fourier_features(num_features)
-        rff = md.fourier_map(w, b)
-        return lambda df: md._p1(model.transform(df.withColumn(
-            "rff", md.array_to_vector(rff(md.vector_to_array("features"))))))
-    return lambda df: md._p1(model.transform(df))
+BINARY = ["SAFE", "VULNERABLE"]
+#: The two stages: a detector that weighs each class by the other's share, and a forest that names the CWE.
+DETECTOR = {"detector": ("boosting", True, {"rounds": 200, "rate": .05, "depth": 5, "min_split": 10, "min_leaf": 5,
+                                            "features": 256})}
+CWE_FOREST = {"cwe": ("forest", True, {"trees": 150, "depth": 12, "min_split": 5, "min_leaf": 2})}
+#: Two-stage models have thousands of n-gram features, so they learn from fewer rows.
+TWO_STAGE_ROWS = 6000
+
+
+def _binary(samples: DataFrame) -> DataFrame:
+    return samples.withColumn("label", F.when(F.col("vulnerable"), "VULNERABLE").otherwise("SAFE"))
+
+
+def _table(spark: SparkSession, row: dict, path: str) -> None:
+    spark.createDataFrame([(json.dumps(row, sort_keys=True, default=str),)], "metadata string").write.json(path)
+
+
+def _select(spark: SparkSession, samples: DataFrame, labels: list[str], candidates: dict, out: str, folds: int) -> DataFrame:
+    """Fit candidates on train rows, assess them on test rows, and save models, scores and metadata under ``out``.
+
+    The one with the best weighted F1 is selected; on ties, the first listed.
+    """
+    samples.write.parquet(f"{out}/samples")
+    samples = spark.read.parquet(f"{out}/samples")
+    train, test = samples.where("split = 'train'"), samples.where("split = 'test'")
+    fold_scores = md.fit_models(train, md.fit_features(train), labels, candidates, f"{out}/models", folds)
+    scores = md.test_scores({name: md.load_classifier(spark, f"{out}/models", name) for name in candidates}, test, out)
+    cv = fold_scores.groupBy("model").agg(F.avg("f1").alias("cv_f1_mean"), F.stddev_pop("f1").alias("cv_f1_std"))
+    rows = {r.model: r.asDict() for r in md.assessment(scores).join(cv, "model", "left").collect()}  # one per candidate
+    best = max(candidates, key=lambda name: rows[name]["weighted_f1"])
+    train_rows = train.count()
+    result = [{**rows[name], "train_rows": train_rows, "classes": len(labels), "selected": name == best}
+              for name in candidates]
+    _table(spark, {"selected": best, "labels": labels, "results": result}, f"{out}/metadata")
+    return spark.createDataFrame(result, "model string, train_rows long, rows long, classes int, accuracy double, "
+                                 "weighted_f1 double, binary_auc double, multiclass_auc double, cv_f1_mean double, "
+                                 "cv_f1_std double, selected boolean")
+
+
+def selected_classifier(spark: SparkSession, model_dir: str) -> md.Classifier:
+    """The selected model of a training run, from its folder alone."""
+    about = json.loads(spark.read.schema("metadata string").json(f"{model_dir}/metadata").first()["metadata"])
+    return md.load_classifier(spark, f"{model_dir}/models", about["selected"])
+
+
+def train_code_classifier(spark: SparkSession, tables_dir: str, output_dir: str | None = None, folds: int = 5,
+                          candidates: dict | None = None) -> DataFrame:
+    """Fit the candidates on the balanced corpus, cross-validate, select by test weighted F1, save."""
+    out = output_dir or run_dir(spark, "code-classifier")
+    result = _select(spark, _binary(balanced_corpus(spark, tables_dir)), BINARY, candidates or md.ACADEMIC, out, folds)
+    return result.select("model", "train_rows", F.col("rows").alias("test_rows"), "accuracy", "weighted_f1",
+                         F.col("binary_auc").alias("roc_auc"), "cv_f1_mean", "cv_f1_std", "selected")
+
+
+def train_mined_classifier(spark: SparkSession, tables_dir: str, output_dir: str | None = None, folds: int = 5,
+                           candidates: dict | None = None) -> DataFrame:
+    """Fit classifiers of weakness types on chunks mined from repositories, after capping negatives and rare labels."""
+    out = output_dir or run_dir(spark, "mined-classifier")
+    mined = mined_samples(spark, tables_dir).withColumn(
+        "sample_id", F.sha2(F.concat_ws("|", "repo", "path", F.col("chunk_index").cast("string"), "label"), 256))
+    mined.write.parquet(f"{out}/mined")
+    kept = ds.drop_rare_classes(ds.cap_negative_ratio(spark.read.parquet(f"{out}/mined")))
+    labels = [r.label for r in ds.encode_labels(kept).orderBy("label_index").collect()]  # at most the rules' CWEs
+    result = _select(spark, ds.split_samples(kept), labels, candidates or md.MINED, out, folds)
+    return result.select("model", "classes", "accuracy", "weighted_f1", F.col("multiclass_auc").alias("roc_auc"),
+                         "cv_f1_mean", "selected")
+
+
+def train_two_stage_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a detector of vulnerable functions and a classifier of their CWEs on shared features; save them together."""
+    out = output_dir or run_dir(spark, "two-stage")
+    ds.split_samples(read_function_jsonl(spark, tables_dir)).write.parquet(f"{out}/samples")
+    samples = spark.read.parquet(f"{out}/samples")
+    train, vulnerable = samples.where("split = 'train'"), samples.where("vulnerable")
+    features = md.fit_features(train, "28", ngrams=(2, 5))
+    named = vulnerable.where("split = 'train'")
+    labels = [r.label for r in named.select("label").distinct().orderBy("label").collect()]  # one per CWE
+    md.fit_models(_binary(train), features, BINARY, DETECTOR, f"{out}/detector", max_rows=TWO_STAGE_ROWS)
+    md.fit_models(named, features, labels, CWE_FOREST, f"{out}/cwe", max_rows=TWO_STAGE_ROWS)
+    detector, namer = load_two_stage(spark, out)
+    md.test_scores({"detector": detector}, _binary(samples.where("split = 'test'")), f"{out}/detector")
+    md.test_scores({"cwe": namer}, vulnerable.where("split = 'test'"), f"{out}/cwe")
+    measured = None
+    for stage, name, auc in ((1, "detector", "binary_auc"), (2, "cwe", "multiclass_auc")):
+        found = md.assessment(spark.read.parquet(f"{out}/{name}/scores")).select(
+            F.lit(stage).alias("stage"), F.col("rows").alias("test_rows"), F.explode(F.create_map(
+                F.lit("accuracy"), "accuracy", F.lit("weighted_f1"), "weighted_f1", F.lit("roc_auc"), auc)).alias("metric", "value"))
+        measured = found if measured is None else measured.unionAll(found)
+    measured.write.parquet(f"{out}/assessment")
+    return spark.read.parquet(f"{out}/assessment").select("stage", "metric", "value", "test_rows")
+
+
+def load_two_stage(spark: SparkSession, model_dir: str) -> tuple[md.Classifier, md.Classifier]:
+    """The detector and the CWE classifier of a two-stage training run."""
+    return (md.load_classifier(spark, f"{model_dir}/detector", "detector"),
+            md.load_classifier(spark, f"{model_dir}/cwe", "cwe"))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Score test rows with the selected model, save and reload it, score again, compare."""
-    out = output_dir or run_dir(spark, "model_roundtrip")
-    result, selected, fitted, stats, names, test = _train(spark, tables_dir, out, folds=0)
-    _save(spark, out, selected, fitted, stats, names, result)
-    before = fitted[selected][1](test).select("sample_id", "split", F.col("p1").alias("score_before"),
-                                              F.monotonically_increasing_id().alias("_r"))
-    after = _load_scorer(selected, f"{out}/model", len(names))(test).select(
-        F.col("p1").alias("score_after"), F.monotonically_increasing_id().alias("_r"))
-    both = before.join(after, "_r")
-    return both.select("sample_id", "score_before", "score_after",
-                       (F.col("score_before") == F.col("score_after")).alias("equal"))
+    """Score test rows with the selected model, save and load it again, score again, compare."""
+    out = output_dir or run_dir(spark, "model-roundtrip")
+    train_code_classifier(spark, tables_dir, out, folds=0)
+    model = selected_classifier(spark, out)
+    md.save_classifier(spark, model, f"{out}/copy")
+    again = md.load_classifier(spark, f"{out}/copy", "model")
+    test = spark.read.parquet(f"{out}/samples").where("split = 'test'").select("sample_id", "code")
+    before = model.score(test).withColumnRenamed("probs", "first").drop("predicted")
+    return again.score(before).select("sample_id", F.get("first", F.lit(1)).alias("score_before"),
+                                      F.get("probs", F.lit(1)).alias("score_after"),
+                                      (F.col("first") == F.col("probs")).alias("equal"))
 
 
 def feature_importance(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Top twenty features of the fitted forest by impurity importance."""
-    out = output_dir or run_dir(spark, "feature_importance")
-    _, _, fitted, _, names, _ = _train(spark, tables_dir, out, folds=0, only=("random_forest",))
-    imp = fitted["random_forest"][0].featureImportances.toArray().tolist()
-    rows = sorted(((n[2:], float(v)) for n, v in zip(names, imp)), key=lambda kv: (-kv[1], kv[0]))[:20]
-    return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(rows)],
+    out = output_dir or run_dir(spark, "feature-importance")
+    forest = {"random_forest": md.ACADEMIC["random_forest"]}
+    train_code_classifier(spark, tables_dir, out, folds=0, candidates=forest)
+    top = selected_classifier(spark, out).importance()[:20]
+    return spark.createDataFrame([(i + 1, name, share) for i, (name, share) in enumerate(top)],
                                  "rank int, feature string, importance double")
 
 
-def scan_c_repository(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                      threshold: float = 0.65) -> DataFrame:
-    """Score C function chunks with the selected code model; report confident findings with CWE tags."""
-    out = output_dir or run_dir(spark, "scan_c_repository")
-    _, selected, fitted, stats, names, _ = _train(spark, tables_dir, out, folds=0)
-    chunks = ch.chunk_c_functions(c_files(spark, tables_dir))
-    chunks = chunks.where(F.length(py_strip(F.col("code"))) >= 50)
-    feats, _ = md.featurize(chunks)
-    scored = fitted[selected][1](md.apply_scaler(feats, stats, names))
-    found = (scored.where((F.col("prediction") == 1) & (F.col("p1") > threshold))
-             .select("repo", "path", "chunk_index", "line_start", "line_end", F.col("p1").alias("confidence"),
-                     rules.c_weakness_tags(F.col("code")).alias("probable_cwes"),
-                     ch.relevant_snippet(chunks).alias("snippet")))
-    found.write.mode("errorifexists").parquet(f"{out}/findings")
-    written = spark.read.parquet(f"{out}/findings")
-    tags = written.select("repo", "path", F.explode("probable_cwes").alias("cwe_id"))
-    findings_by_cwe(tags).write.mode("errorifexists").parquet(f"{out}/by_cwe")
-    top_vulnerable_files(written).write.mode("errorifexists").parquet(f"{out}/top_files")
-    return written
+def shapley_attribution(spark: SparkSession, tables_dir: str, output_dir: str | None = None, permutations: int = 10,
+                        max_background: int = 200, seed: int = 42) -> DataFrame:
+    """How much each feature moves each test row's vulnerable score away from the mean score of training rows.
+
+    Features are replaced one after another, in random orders, by those of
+    ``max_background`` training rows at most; each order and its reverse are
+    used, and every row meets every background row equally often.  The top
+    twenty features by mean absolute attribution are written beside.
+    """
+    out = output_dir or run_dir(spark, "shapley-attribution")
+    train_code_classifier(spark, tables_dir, out, folds=0)
+    model, samples = selected_classifier(spark, out), spark.read.parquet(f"{out}/samples")
+    train = model.features.add(samples.where("split = 'train'")).orderBy(F.xxhash64("sample_id"), "sample_id")
+    background = np.array([r.numbers for r in train.select("numbers").limit(max_background).collect()])
+    shared = spark.sparkContext.broadcast((model.kind, model.arrays, background))
+    names = model.features.names
+
+    def attribute(numbers: pd.Series) -> pd.Series:
+        kind, arrays, others = shared.value
+        out = []
+        for own in numbers:
+            rng, total = np.random.default_rng(seed), np.zeros(len(names))
+            for _ in range(permutations // 2):
+                order = rng.permutation(len(names))
+                for way in (order, order[::-1]):
+                    drawn = others[rng.permutation(len(others))[:20]]
+                    steps = np.repeat(drawn[None], len(names) + 1, 0)  # step i has the first i features of the row
+                    for i, f in enumerate(way):
+                        steps[i + 1:, :, f] = own[f]
+                    score = learners.probabilities(kind, arrays, steps.reshape(-1, len(names)))[:, 1]
+                    total[way] += np.diff(score.reshape(len(names) + 1, -1).mean(1))
+            # The drawn rows' mean score differs a little from the whole background's; spread the difference evenly.
+            gap = learners.probabilities(kind, arrays, np.vstack([own, others]))[:, 1]
+            share = total / (permutations // 2 * 2)
+            out.append(share + (gap[0] - gap[1:].mean() - share.sum()) / len(names))
+        return pd.Series(out, dtype=object)
+
+    test = model.features.add(samples.where("split = 'test'")).select("sample_id", "numbers").repartition(
+        spark.sparkContext.defaultParallelism)
+    pairs = F.arrays_zip(F.array(*map(F.lit, names)).alias("feature"),
+                         F.pandas_udf(attribute, "array<double>")("numbers").alias("attribution"))
+    test.select("sample_id", F.explode(pairs).alias("a")).select("sample_id", "a.feature", "a.attribution") \
+        .write.parquet(f"{out}/attributions")
+    found = spark.read.parquet(f"{out}/attributions")
+    (found.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_absolute"))
+     .orderBy(F.desc("mean_absolute"), "feature").limit(20).write.parquet(f"{out}/top_features"))
+    return found
