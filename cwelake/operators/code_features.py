@@ -262,7 +262,25 @@ def features_13_columns():
             ("dotdot", flag(_code().contains("../") | _code().contains("..\\")))]
 
 
+def file_flag_columns(code: Column | None = None):
+    """SQL, exec, shell, network and crypto flags of a file's text."""
+    code = F.col("code") if code is None else code
+    low, up = F.lower(code), F.upper(code)
+    return [(name, flag(found)) for name, found in (
+        ("has_sql", up.contains("SELECT") | up.contains("INSERT")),
+        ("has_exec", low.contains("exec(") | low.contains("eval(")),
+        ("has_shell", low.contains("subprocess") | low.contains("os.system")),
+        ("has_network", low.contains("requests") | low.contains("urllib") | low.contains("socket")),
+        ("has_crypto", low.contains("hashlib") | low.contains("crypto")))]
+
+
+def file_feature_columns():
+    """The file profile as model features: lines, size and flags."""
+    return [("lines", F.regexp_count("code", F.lit("\n")) + 1), ("size", F.length("code")), *file_flag_columns()]
+
+
 FEATURE_SETS = {
+    "file": file_feature_columns,
     "34": features_34_columns,
     "28": features_28_columns,
     "25": features_25_columns,
@@ -295,14 +313,6 @@ def to_array(cols) -> Column:
 
 def file_profile_columns():
     """Lines, size and extension plus SQL, exec, shell, network and crypto flags of a file."""
-    low = F.lower(F.col("content"))
-    up = F.upper(F.col("content"))
-    return [
-        F.col("line_count").alias("lines"), F.length("content").cast("long").alias("size"),
-        F.concat(F.lit("."), F.col("ext")).alias("extension"),
-        flag(up.contains("SELECT") | up.contains("INSERT")).alias("has_sql"),
-        flag(low.contains("exec(") | low.contains("eval(")).alias("has_exec"),
-        flag(low.contains("subprocess") | low.contains("os.system")).alias("has_shell"),
-        flag(low.contains("requests") | low.contains("urllib") | low.contains("socket")).alias("has_network"),
-        flag(low.contains("hashlib") | low.contains("crypto")).alias("has_crypto"),
-    ]
+    return [F.col("line_count").alias("lines"), F.length("content").cast("long").alias("size"),
+            F.concat(F.lit("."), F.col("ext")).alias("extension"),
+            *[found.alias(name) for name, found in file_flag_columns(F.col("content"))]]

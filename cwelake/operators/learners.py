@@ -29,7 +29,7 @@ def bin_edges(x: np.ndarray) -> np.ndarray:
 def grow_tree(codes, targets, weights, rng, depth, min_leaf=1, min_split=2, features=None):
     """One tree that separates ``targets`` (rows x outputs), level by level over histograms.
 
-    ``features`` are tried at each node (all by default); rows of weight 0 don't
+    ``features`` drawn at random are tried at each node (all by default); rows of weight 0 don't
     count.  Returns (feature, bin, left child, value, gain) per node, feature -1
     in leaves and the right child next to the left, and the leaf of every row.
     """
@@ -43,7 +43,7 @@ def grow_tree(codes, targets, weights, rng, depth, min_leaf=1, min_split=2, feat
         w, c = (np.bincount(at, v[rows], m) for v in (weights, counted))
         s = np.stack([np.bincount(at, weights[rows] * t, m) for t in targets[rows].T], 1)
         value.append(s / np.maximum(w, 1e-12)[:, None])
-        tried = np.argsort(rng.random((m, width)), 1)[:, :q] if q < width else np.broadcast_to(np.arange(width), (m, q))
+        tried = rng.integers(0, width, (m, q)) if q < width else np.broadcast_to(np.arange(width), (m, q))
         best_gain, best = np.zeros(m), np.zeros(m, np.int64)
         if level < depth:
             cell = ((at[:, None] * q + np.arange(q)) * BINS + codes[rows[:, None], tried[at]]).ravel()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -83,13 +84,14 @@ def train_mined_classifier(spark: SparkSession, tables_dir: str, output_dir: str
                          "cv_f1_mean", "selected")
 
 
-def train_two_stage_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_two_stage_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                          feature_set: str = "28") -> DataFrame:
     """Fit a detector of vulnerable functions and a classifier of their CWEs on shared features; save them together."""
     out = output_dir or run_dir(spark, "two-stage")
     ds.split_samples(read_function_jsonl(spark, tables_dir)).write.parquet(f"{out}/samples")
     samples = spark.read.parquet(f"{out}/samples")
     train, vulnerable = samples.where("split = 'train'"), samples.where("vulnerable")
-    features = md.fit_features(train, "28", ngrams=(2, 5))
+    features = md.fit_features(train, feature_set, ngrams=(2, 5))
     named = vulnerable.where("split = 'train'")
     labels = [r.label for r in named.select("label").distinct().orderBy("label").collect()]  # one per CWE
     md.fit_models(_binary(train), features, BINARY, DETECTOR, f"{out}/detector", max_rows=TWO_STAGE_ROWS)
@@ -113,14 +115,42 @@ def load_two_stage(spark: SparkSession, model_dir: str) -> tuple[md.Classifier,
             md.load_classifier(spark, f"{model_dir}/cwe", "cwe"))
 
 
+def train_file_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a forest on file profiles and text n-grams of the balanced corpus; returns its test scores."""
+    out = output_dir or run_dir(spark, "file-model")
+    _binary(balanced_corpus(spark, tables_dir)).write.parquet(f"{out}/samples")
+    samples = spark.read.parquet(f"{out}/samples")
+    train = samples.where("split = 'train'")
+    features = md.fit_features(train, "file", ngrams=(1, 3), max_terms=1000)
+    md.fit_models(train, features, BINARY, {"file": md.MINED["random_forest"]}, f"{out}/models", max_rows=TWO_STAGE_ROWS)
+    return md.test_scores({"file": md.load_classifier(spark, f"{out}/models", "file")}, samples.where("split = 'test'"), out)
+
+
+def load_file_model(spark: SparkSession, model_dir: str) -> md.Classifier:
+    """The model that ``train_file_model`` saved."""
+    return md.load_classifier(spark, f"{model_dir}/models", "file")
+
+
+_TRAINED: dict[tuple, str] = {}
+
+
+def model_folder(spark: SparkSession, tables_dir: str, train: Callable, **settings) -> str:
+    """Folder of the model that ``train`` makes from these tables; trained once per session and then shared."""
+    key = spark.sparkContext.applicationId, tables_dir, train.__name__, *settings.items()
+    if key not in _TRAINED:
+        out = run_dir(spark, train.__name__.replace("_", "-"))
+        train(spark, tables_dir, out, **settings)
+        _TRAINED[key] = out
+    return _TRAINED[key]
+
+
 def model_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score test rows with the selected model, save and load it again, score again, compare."""
-    out = output_dir or run_dir(spark, "model-roundtrip")
-    train_code_classifier(spark, tables_dir, out, folds=0)
-    model = selected_classifier(spark, out)
+    out, trained = output_dir or run_dir(spark, "model-roundtrip"), model_folder(spark, tables_dir, train_code_classifier, folds=0)
+    model = selected_classifier(spark, trained)
     md.save_classifier(spark, model, f"{out}/copy")
     again = md.load_classifier(spark, f"{out}/copy", "model")
-    test = spark.read.parquet(f"{out}/samples").where("split = 'test'").select("sample_id", "code")
+    test = spark.read.parquet(f"{trained}/samples").where("split = 'test'").select("sample_id", "code")
     before = model.score(test).withColumnRenamed("probs", "first").drop("predicted")
     return again.score(before).select("sample_id", F.get("first", F.lit(1)).alias("score_before"),
                                       F.get("probs", F.lit(1)).alias("score_after"),
@@ -146,9 +176,8 @@ def shapley_attribution(spark: SparkSession, tables_dir: str, output_dir: str |
     used, and every row meets every background row equally often.  The top
     twenty features by mean absolute attribution are written beside.
     """
-    out = output_dir or run_dir(spark, "shapley-attribution")
-    train_code_classifier(spark, tables_dir, out, folds=0)
-    model, samples = selected_classifier(spark, out), spark.read.parquet(f"{out}/samples")
+    out, trained = output_dir or run_dir(spark, "shapley"), model_folder(spark, tables_dir, train_code_classifier, folds=0)
+    model, samples = selected_classifier(spark, trained), spark.read.parquet(f"{trained}/samples")
     train = model.features.add(samples.where("split = 'train'")).orderBy(F.xxhash64("sample_id"), "sample_id")
     background = np.array([r.numbers for r in train.select("numbers").limit(max_background).collect()])
     shared = spark.sparkContext.broadcast((model.kind, model.arrays, background))
