@@ -23,12 +23,12 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def written(df: DataFrame, job: str) -> DataFrame:
+def written(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a fresh folder under the shared checkpoint folder and read it back.
 
     Later steps restart from this table when executors are lost, and several
     of them can use it without computing it again.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)

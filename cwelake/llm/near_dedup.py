@@ -1,12 +1,21 @@
-"""Near-duplicate documents: sets that are similar enough share one of their rarest shingles."""
+"""Near-duplicate documents by SetSketch registers, completed by an exact search.
+
+A document's sketch holds, for each of 64 parts of the hash range, how small
+the smallest shingle hash is, on an exponential scale.  Similar documents agree
+in many registers, so they meet in a bucket of some band of registers; the
+similarity of such a pair is estimated by likelihood and then verified.  That
+links most copies.  What sketches miss is found exactly: sets that are similar
+enough share one of their rarest shingles.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cwelake.llm.common import ascii_lower, written
@@ -20,6 +29,11 @@ WORTHWHILE = 0.25
 #: Documents of one shingle that a task compares others with.
 SLICE = 1000
 
+#: Registers of a sketch, the base of their scale, and how many make a band.
+REGISTERS, BASE, BAND = 64, 1.05, 4
+#: Bits of a shingle's hash that are kept.
+HASH_BITS = 48
+
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -43,7 +57,31 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     total = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         total = _mixed(total * _MIX[2] + words[i:i + len(total)])
-    return np.unique(total)
+    return np.unique(total >> np.uint64(64 - HASH_BITS))
+
+
+def registers(shingles: np.ndarray) -> np.ndarray:
+    """The sketch of a sorted set: per part of the hash range, the exponent of its smallest hash, 0 if it has none."""
+    part = np.uint64(1 << HASH_BITS - 6)
+    starts = np.arange(REGISTERS, dtype=np.uint64) * part
+    least = np.append(shingles, np.uint64(1 << HASH_BITS))[np.searchsorted(shingles, starts)] - starts
+    share = (least.astype(float) + 1) / float(part)
+    return np.where(share > 1, 0, np.minimum(1 - np.log(np.minimum(share, 1)) / np.log(BASE), 255)).astype(np.uint8)
+
+
+def likely_similarity(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity under which two sketches of sets of sizes n and m are likeliest, in steps of 0.05."""
+    above, below = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
+    u = (n / (n + m))[:, None]
+    j = np.minimum(np.arange(0, 1.01, .05), np.minimum(u / (1 - u), (1 - u) / u) - 1e-9)
+
+    def exceeds(x):
+        return np.clip(-np.log1p(-x * (BASE - 1) / BASE) / np.log(BASE), 1e-9, 1)
+
+    more, less = exceeds(u - (1 - u) * j), exceeds(1 - u - u * j)
+    fit = (above * np.log(more) + below * np.log(less)
+           + (a.shape[1] - above - below) * np.log(np.clip(1 - more - less, 1e-9, 1)))
+    return j[np.arange(len(j)), fit.argmax(1)]
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -69,7 +107,7 @@ def frequent_shingles(words: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def shingled(words: DataFrame, width: int) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, print`` (128 bits that identify the set) and ``shingles``.
+    """Per document: ``doc_id, n_shingles, print`` (128 bits that identify the set), ``sketch`` and ``shingles``.
 
     Shingles are in one order for all documents: frequent ones last, others by
     their hash.  Any such order gives the same near copies; this one is fast.
@@ -83,6 +121,7 @@ def shingled(words: DataFrame, width: int) -> DataFrame:
                 batch = whole.slice(at, 2048)
                 sets = _sets(batch, width)
                 prints = [_mixed(s).sum().tobytes() + _mixed(s ^ _MIX[0]).sum().tobytes() for s in sets]
+                sketches = [registers(s).tobytes() for s in sets]
                 places = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 flat = np.concatenate(sets)
                 if len(known):
@@ -93,10 +132,10 @@ def shingled(words: DataFrame, width: int) -> DataFrame:
                         flat[part] = flat[part][np.argsort(n[part], kind="stable")]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.diff(places).astype(np.int64)), pa.array(prints, pa.binary()),
-                     pa.ListArray.from_arrays(places, flat.view(np.int64))],
-                    ["doc_id", "n_shingles", "print", "shingles"])
+                     pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(places, flat.view(np.int64))],
+                    ["doc_id", "n_shingles", "print", "sketch", "shingles"])
 
-    return words.mapInArrow(run, "doc_id long, n_shingles long, print binary, shingles array<long>")
+    return words.mapInArrow(run, "doc_id long, n_shingles long, print binary, sketch binary, shingles array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -126,6 +165,26 @@ def _with_roots(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     return members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
+def sketch_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
+    """``a, b``: documents of ``sketches`` (id, n_shingles, sketch) with the first of a bucket, if likely similar.
+
+    Pairs count as likely from 0.15 below ``threshold`` on, three deviations of the estimate.
+    """
+    starts = range(1, REGISTERS + 1, BAND)
+    band = F.posexplode(F.array(*[F.substring("sketch", i, BAND) for i in starts])).alias("band", "value")
+    rows = sketches.select("id", band)
+    buckets = rows.groupBy("band", "value").agg(F.min("id").alias("lead"), F.max("id").alias("last")).filter("lead <> last")
+    pairs = rows.join(buckets, ["band", "value"]).filter("id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))
+
+    @F.pandas_udf("double")
+    def similarity(a: pd.Series, b: pd.Series, n: pd.Series, m: pd.Series) -> pd.Series:
+        first, second = (np.frombuffer(b"".join(map(bytes, x)), np.uint8).reshape(-1, REGISTERS) for x in (a, b))
+        return pd.Series(likely_similarity(first, second, n.to_numpy(), m.to_numpy()))
+
+    return (pairs.distinct().join(sketches.toDF("a", "n", "first"), "a").join(sketches.toDF("b", "m", "second"), "b")
+            .filter(similarity("first", "second", "n", "m") >= threshold - .15).select("a", "b"))
+
+
 def leader_pairs(members: DataFrame, roots: DataFrame | None) -> DataFrame:
     """``a, b``: each document of a crowded shingle with the leader that most of its shingles elect.
 
@@ -188,11 +247,13 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
     order, two sets that are similar enough have a shingle in common among the
     first n - threshold * n + 1 of each, its rare ones.  Documents that share
     one are compared by their full sets, so no link is missed.  Before that,
-    shingles that many documents share elect leaders and link most of a large
-    group to them, which spares comparing its members with each other.
+    sketches link most copies, and shingles that many documents share elect
+    leaders and link most of a large group to them, which spares comparing its
+    members with each other.
     """
     words = docs.select(F.col(id_col).cast("long").alias("doc_id"), word_hashes(F.col(text_col)).alias("words"))
-    all_docs = written(shingled(words, width).withColumn("id", F.monotonically_increasing_id()), "near-copies-sets")
+    all_docs = written(shingled(words, width).withColumn("id", F.monotonically_increasing_id()), "near-copies-sets",
+                       compression="zstd")
     groups = written(all_docs.filter("n_shingles > 0").groupBy("print")
                      .agg(F.min("id").alias("id"), F.min("doc_id").alias("first_doc")), "near-copies-groups")
     percent = round(100 * threshold)
@@ -201,8 +262,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
               .select("id", "n_shingles", rare.alias("rare"), F.slice("shingles", F.lit(1), rare).alias("first"))
               .join(groups.select("id"), "id", "left_semi")
               .select("id", "n_shingles", "rare", F.explode("first").alias("shingle")))
-    shared = spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs")).filter("docs > 1")
-    members = written(spread.join(shared, "shingle"), "near-copies-members")
+    docs_with_it = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
+    members = written(spread.withColumn("docs", docs_with_it).filter("docs > 1"), "near-copies-members")
     sets = all_docs.select("id", "shingles")
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -211,7 +272,12 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
                        .filter(both * 100 >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"),
                        "near-copies-links")
 
-    links, roots = None, None
+    sketches = all_docs.join(groups.select("id"), "id", "left_semi").select("id", "n_shingles", "sketch")
+    links, roots = linked(written(sketch_pairs(sketches, threshold), "near-copies-pairs")), None
+    if links.isEmpty():
+        links = None
+    else:
+        roots = components(links)
     while True:
         pairs = written(leader_pairs(members, roots), "near-copies-pairs")
         found = linked(pairs)

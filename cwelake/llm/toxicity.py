@@ -14,6 +14,8 @@ from cwelake.llm.common import ascii_lower
 
 #: Features are hashed into 2**BITS places, which bounds the model.
 BITS = 20
+#: Documents whose features a task works out at once.
+SLICE = 512
 
 
 def word_hashes(text):
@@ -35,7 +37,7 @@ def hashed_grams(hashes: np.ndarray, doc: np.ndarray) -> list[tuple[np.ndarray,
 
 
 def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.diff(lists.offsets.to_numpy())
+    sizes = np.diff(lists.offsets.to_numpy())  # of this slice alone, like the values that flatten gives
     return lists.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
 
 
@@ -77,7 +79,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, i
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, labels, features = [], [], []
-        for batch in batches:
+        for batch in (b.slice(at, SLICE) for b in batches for at in range(0, b.num_rows, SLICE)):
             hashes, doc = _flat(batch.column(2))
             keys = np.concatenate([d << (BITS + 1) | g + 1 for g, d in hashed_grams(hashes, doc)] or [[]])
             keys = np.unique(np.concatenate([keys, np.arange(batch.num_rows) << (BITS + 1)]))
@@ -106,6 +108,9 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray, text_col: str = "text")
 
     @F.pandas_udf("double")
     def score(words: pd.Series) -> pd.Series:
+        return pd.concat([part(words[at:at + SLICE]) for at in range(0, len(words), SLICE)] or [pd.Series(dtype=float)])
+
+    def part(words: pd.Series) -> pd.Series:
         w = shared.value
         sizes = words.str.len().to_numpy(np.int64)
         total = np.full(len(words), float(w[0]))
