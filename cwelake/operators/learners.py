@@ -126,7 +126,7 @@ def fit_boosting(x, y, weights, classes, seed, rounds=300, rate=.05, sample=.8,
     return model
 
 
-def _fourier(x, w, b):
+def fourier(x, w, b):
     return np.sqrt(2 / w.shape[1]) * np.cos(x @ w + b)
 
 
@@ -134,7 +134,7 @@ def fit_kernel(x, y, weights, classes, seed, components=300, ridge=1.0):
     """Logistic regression on random Fourier features, which stand for an RBF kernel (Rahimi and Recht, 2007)."""
     rng, gamma = np.random.default_rng(seed), 1 / (x.shape[1] * max(x.var(), 1e-9))
     w, b = rng.normal(0, np.sqrt(2 * gamma), (x.shape[1], components)), rng.uniform(0, 2 * np.pi, components)
-    z, planes = np.column_stack([_fourier(x, w, b), np.ones(len(x))]), []
+    z, planes = np.column_stack([fourier(x, w, b), np.ones(len(x))]), []
     for k in [1] if classes == 2 else range(classes):
         theta = np.zeros(components + 1)
         for _ in range(12):  # Newton steps
@@ -175,7 +175,7 @@ def _softmax(z):
     return e / e.sum(1, keepdims=True)
 
 
-def _tree_values(model: dict, x: np.ndarray, prefix: str = "") -> np.ndarray:
+def tree_values(model: dict, x: np.ndarray, prefix: str = "") -> np.ndarray:
     """Values of every row's leaves, summed over all trees."""
     feature, left, threshold = (model[prefix + part] for part in ("feature", "left", "threshold"))
     total = np.zeros((len(x), model[prefix + "value"].shape[1]))
@@ -219,13 +219,13 @@ def weighted_f1(y: np.ndarray, predicted: np.ndarray) -> float:
 def probabilities(kind: str, model: dict, x: np.ndarray) -> np.ndarray:
     """Class probabilities of each row by a model of ``kind``."""
     if kind == "forest":
-        return _tree_values(model, x) / len(model["roots"])
+        return tree_values(model, x) / len(model["roots"])
     if kind == "boosting":
         series = sorted({int(name.split(".")[0]) for name in model})
-        margins = [model[f"{k}.start"] + _tree_values(model, x, f"{k}.")[:, 0] for k in series]
+        margins = [model[f"{k}.start"] + tree_values(model, x, f"{k}.")[:, 0] for k in series]
         return _normalised(1 / (1 + np.exp(-np.column_stack(margins))))
     if kind == "kernel":
-        z = np.column_stack([_fourier(x, model["w"], model["b"]), np.ones(len(x))])
+        z = np.column_stack([fourier(x, model["w"], model["b"]), np.ones(len(x))])
         return _normalised(1 / (1 + np.exp(-np.clip(z @ model["planes"].T, -30, 30))))
     theta = [model[name] for name in sorted(model)]
     for i in range(0, len(theta), 2):
