@@ -1,14 +1,16 @@
 """Advisory ingest: keyed CVE, NVD and GitHub tables, the unified table, and list extracts.
 
-Ingest jobs write their keyed table (and rejects and counts) to a fresh run
-folder and return the written table, so a rerun over the same input writes
-an identical new snapshot and never modifies an old one.
+Ingest jobs merge what they read into a keyed table and return it.  Every merge
+writes a new snapshot and never modifies an old one, so a rerun over the same
+input leaves the table's rows as they are.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,39 +39,71 @@ def unified(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 ghsa_table(spark, tables_dir))
 
 
+#: Keyed tables: their key, their columns, and what orders the deliveries of a key.
+KEYED = {
+    "cve_records": ("cve_id", adv.CVE_COLUMNS, ["modified_at", "path"]),
+    "nvd_records": ("cve_id", adv.NVD_COLUMNS, ["last_modified", "fetched_at", "page_file", "position"]),
+    "ghsa_records": ("ghsa_id", adv.GHSA_COLUMNS, ["fetched_at", "updated_at_text"]),
+}
+
+
+def _current(spark: SparkSession, out: str, name: str) -> str | None:
+    """Folder of the keyed table's last complete snapshot under ``out``, null before the first."""
+    try:
+        return spark.read.schema("version long, path string").json(f"{out}/{name}-log").agg(F.max_by("path", "version")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def upsert(rows: DataFrame, out: str, name: str) -> DataFrame:
+    """Merge ``rows`` into the keyed table ``name`` under ``out``; the latest delivery of each key wins.
+
+    The merge reads the last snapshot, writes the next to a folder of its own
+    and then logs it, so a merge that fails leaves the table as it was, and one
+    that is repeated changes nothing.
+    """
+    spark, (key, columns, order) = rows.sparkSession, KEYED[name]
+    stored = list(dict.fromkeys([*columns, *order]))
+    last, batch = _current(spark, out, name), rows.where(F.col(key).isNotNull()).select(*stored)
+    if last:
+        batch = batch.unionByName(spark.read.parquet(last))
+    path = run_dir(spark, name, base=out)
+    adv.latest_by(batch, [key], F.struct(*order), [c for c in stored if c != key]).write.parquet(path)
+    version = F.lit(time.time_ns()).alias("version")
+    spark.range(1).select(version, F.lit(path).alias("path")).write.mode("append").json(f"{out}/{name}-log")
+    return spark.read.parquet(path).select(*columns)
+
+
 def ingest_cve_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse CVE 5 files into one keyed row per CVE; write table, rejects and file counts."""
     out = output_dir or run_dir(spark, "ingest_cve_records")
+    run = run_dir(spark, "runs", base=out)
     parsed, rejects = adv.parse_cve_files(read_table(spark, tables_dir, "cve_files"))
-    parsed = parsed.select(*adv.CVE_COLUMNS, "modified_at")
-    parsed.write.mode("errorifexists").parquet(f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
-    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
-    table = adv.cve_records(parsed)
-    table.write.mode("errorifexists").parquet(f"{out}/cve_records")
-    kept = spark.read.parquet(f"{out}/cve_records")
-    counts = spark.read.parquet(f"{out}/rejects").agg(F.count(F.lit(1)).alias("failed")).crossJoin(
-        parsed.agg(F.count(F.lit(1)).alias("processed"))).crossJoin(
-        kept.agg(F.count(F.lit(1)).alias("kept"))).select(
-        "processed", (F.col("processed") - F.col("kept")).alias("skipped"), "failed")
-    counts.write.mode("errorifexists").parquet(f"{out}/counts")
-    return kept.select(*adv.CVE_COLUMNS)
+    parsed.select(*adv.CVE_COLUMNS, "modified_at").write.parquet(f"{run}/parsed")
+    parsed = spark.read.parquet(f"{run}/parsed")
+    rejects.write.parquet(f"{run}/rejects")
+    kept = upsert(parsed, out, "cve_records")
+    n = F.count(F.lit(1))
+    (spark.read.parquet(f"{run}/rejects").agg(n.alias("failed"))
+     .crossJoin(parsed.agg(n.alias("processed"), F.count_distinct("cve_id").alias("kept")))  # one row each
+     .select("processed", (F.col("processed") - F.col("kept")).alias("skipped"), "failed").write.parquet(f"{run}/counts"))
+    return kept
 
 
 def ingest_nvd_pages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten saved NVD pages into one keyed row per CVE; write table and rejected pages."""
     out = output_dir or run_dir(spark, "ingest_nvd_pages")
     items, rejects = adv.parse_nvd_pages(read_table(spark, tables_dir, "nvd_pages"))
-    rejects.write.mode("errorifexists").parquet(f"{out}/rejects")
-    adv.nvd_records(items).write.mode("errorifexists").parquet(f"{out}/nvd_records")
-    return spark.read.parquet(f"{out}/nvd_records").select(*adv.NVD_COLUMNS)
+    rejects.write.parquet(run_dir(spark, "rejects", base=out))
+    return upsert(items, out, "nvd_records")
 
 
 def ingest_ghsa_advisories(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Normalise fetched GitHub advisories into one keyed row per advisory; latest fetch wins."""
     out = output_dir or run_dir(spark, "ingest_ghsa_advisories")
-    ghsa_table(spark, tables_dir).write.mode("errorifexists").parquet(f"{out}/ghsa_records")
-    return spark.read.parquet(f"{out}/ghsa_records").select(*adv.GHSA_COLUMNS)
+    return upsert(adv.normalize_ghsa(read_table(spark, tables_dir, "ghsa_advisories")), out, "ghsa_records")
 
 
 def mine_legacy_cves(spark: SparkSession, tables_dir: str) -> DataFrame:

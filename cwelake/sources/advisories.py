@@ -132,9 +132,11 @@ CVE_COLUMNS = ["cve_id", "description", "cvss_score", "severity", "cwes", "produ
 
 
 def latest_by(df: DataFrame, keys, order: Column, cols) -> DataFrame:
-    """Keep, per key, the row greatest in ``order`` (a struct compared field by field)."""
-    w = F.max_by(F.struct(*cols), order).alias("w")
-    return df.groupBy(*keys).agg(w).select(*keys, *[F.col(f"w.{c}").alias(c) for c in cols])
+    """Keep, per key, the row greatest in ``order`` (a struct compared field by field).
+
+    Each column is an aggregate of its own, so Spark leaves out those that later steps don't read.
+    """
+    return df.groupBy(*keys).agg(*[F.max_by(c, order).alias(c) for c in cols])
 
 
 def cve_records(parsed: DataFrame) -> DataFrame:
