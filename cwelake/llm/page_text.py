@@ -32,11 +32,13 @@ ENDED_BY = {"li": ({"li"}, _LIST_ENDS), "dt": ({"dt", "dd"}, _LIST_ENDS), "dd":
             "option": ({"option"}, {"select"}), "optgroup": ({"option", "optgroup"}, {"select"}),
             "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
             "tr": ({"tr"}, {"table"}), **{t: (_TABLE_PARTS, {"table"}) for t in _TABLE_PARTS}}
-#: Words in class, id or role that name parts around an article, or the article.
-OUTSIDE_NAMES = re.compile(r"(?i)(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|"
-                           r"disqus|footer|form|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|"
-                           r"search|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])")
-ARTICLE_NAMES = re.compile(r"(?i)(?<![a-z])(article|content|entry|main|post|story)(?![a-z])")
+#: Last words of a class, id or role that name parts around an article, or the article.
+OUTSIDE_NAMES = re.compile(r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|form|"
+                           r"masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|"
+                           r"sidebar|social|sponsor\w*|subscribe|widget")
+ARTICLE_NAMES = re.compile("article|content|entry|main|post|story")
+#: Words after those that only say what kind of box an element is.
+BOX_WORDS = frozenset("area bar block box buttons container inner item items links list panel section top wrap wrapper".split())
 
 #: Costs in log odds of giving different labels to neighbours in the page, and to blocks of the same parent.
 NEIGHBOUR, SIBLING = 0.6, 0.4
@@ -44,6 +46,23 @@ NEIGHBOUR, SIBLING = 0.6, 0.4
 PRIOR = np.array([-0.5, -8.0, 3.0, -4.0, 1.0, 1.0, 0.5, -0.5])
 
 
+def named_part(names: str) -> tuple[bool, bool]:
+    """Whether the names of an element put it outside the article, and whether they mark the article.
+
+    The last word of a name says what it is: ``main-nav`` is navigation and
+    ``share-enabled`` neither.  A name that marks the article outweighs the others.
+    """
+    outside = article = False
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w]
+        while len(words) > 1 and words[-1] in BOX_WORDS:
+            words.pop()
+        if words:
+            outside |= bool(OUTSIDE_NAMES.fullmatch(words[-1]))
+            article |= bool(ARTICLE_NAMES.fullmatch(words[-1]))
+    return outside and not article, article
+
+
 class _Blocks(HTMLParser):
     """Collects blocks of text with what is known of their elements."""
 
@@ -94,8 +113,10 @@ class _Blocks(HTMLParser):
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         _, _, outside, article = self.open[-1]
         root = tag in ("html", "body")
-        outside = outside or tag in OUTSIDE_TAGS or not root and bool(names and OUTSIDE_NAMES.search(names))
-        article = article or tag in ARTICLE_TAGS or not root and bool(names and ARTICLE_NAMES.search(names))
+        around, within = named_part(names) if names and not root else (False, False)
+        headline = tag == "header" and article  # an article's own header holds its title
+        outside = outside or around or tag in OUTSIDE_TAGS and not headline
+        article = article or within or tag in ARTICLE_TAGS
         self.made += 1
         self.open.append((tag, self.made if tag in BLOCK_TAGS else self.open[-1][1], outside, article))
         self.count[tag] += 1

@@ -268,3 +268,12 @@ def test_personal_data_spans(spark):
         personal_data.all_spans(found, personal_data.KINDS, added=True)).alias("s")), "s")
     assert spans == {1: "email:5:22,email:29:36", 2: "ip:2:12", 3: "", 4: "", 5: "card:5:24", 6: "phone:0:17",
                      7: "secret:16:56", 8: ""}
+
+
+@pytest.mark.parametrize("start, end", [
+    ('<div class="post-content share-enabled">', "</div>"), ('<div class="main search-results-off">', "</div>"),
+    ('<div id="form-guide">', "</div>"), ("<article><header><h1>Headline words.</h1></header>", "</article>")])
+def test_names_do_not_hide_an_article(start, end):
+    page = f'<body><div class="main-nav">Menu</div>{start}<p>First sentence.</p>{end}<div class="comment-list">Nice!</div>'
+    inside = [text for text, _, outside, *_ in page_text.page_blocks(page) if not outside]
+    assert inside == (["Headline words."] if "h1" in start else []) + ["First sentence."]
