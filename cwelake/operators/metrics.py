@@ -220,3 +220,26 @@ def risk_bands(scores: DataFrame) -> DataFrame:
                         for k, (u, lo) in RISK_PRESETS.items()])
     return (rows.select("sample_id", "model", "score", F.explode(presets).alias("p"))
             .select("sample_id", "model", "p.preset", "score", "p.risk"))
+
+
+def alert_thresholds(scores: DataFrame, fixed: float = 0.7) -> DataFrame:
+    """Per model, the threshold with the best F1 in cross-validation beside a ``fixed`` one, both measured on test rows.
+
+    Among equally good thresholds the highest is chosen.  F1 is compared as a
+    decimal fraction, exact up to a billion rows.
+    """
+    cum = _with_totals(cumulative_within(score_counts(cv_rows(scores.where(F.col("score").isNotNull()))), ["model"], [F.desc("t")],
+                                         ["pos", "neg"]), ["model"])
+    whole = "decimal(18,0)"
+    f1 = (2 * F.col("cum_pos")).cast(whole) / (F.col("cum_pos") + F.col("cum_neg") + F.col("P")).cast(whole)
+    chosen = cum.groupBy("model").agg(F.max_by("t", F.struct(f1.alias("f1"), "t")).alias("threshold"))
+    rules = (chosen.select("model", F.lit("chosen").alias("rule"), "threshold")
+             .unionAll(scores.select("model").distinct().select("model", F.lit("fixed"), F.lit(fixed))))
+    counts = score_counts(test_rows(scores))
+    hit = F.col("t") >= F.col("threshold")
+    counted = rules.join(counts, "model", "left").groupBy("model", "rule", "threshold").agg(*[
+        F.coalesce(F.sum(F.when(side, F.col(n))), F.lit(0)).alias(name)
+        for name, side, n in (("tp", hit, "pos"), ("fp", hit, "neg"), ("tn", ~hit, "neg"), ("fn", ~hit, "pos"))])
+    return with_binary_metrics(counted.withColumn("n", F.col("tp") + F.col("fp") + F.col("tn") + F.col("fn"))).select(
+        "model", "rule", "threshold", (F.col("tp") + F.col("fp")).alias("reported"), F.col("fp").alias("false_alarms"),
+        F.col("fn").alias("missed"), "precision", "recall", "f1")

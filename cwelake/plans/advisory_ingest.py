@@ -8,14 +8,13 @@ input leaves the table's rows as they are.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cwelake.session import run_dir
 from cwelake.sources import advisories as adv
+from cwelake.sources.keyed_tables import upsert
 from cwelake.sources.tables import read_table
 
 
@@ -39,43 +38,6 @@ def unified(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 ghsa_table(spark, tables_dir))
 
 
-#: Keyed tables: their key, their columns, and what orders the deliveries of a key.
-KEYED = {
-    "cve_records": ("cve_id", adv.CVE_COLUMNS, ["modified_at", "path"]),
-    "nvd_records": ("cve_id", adv.NVD_COLUMNS, ["last_modified", "fetched_at", "page_file", "position"]),
-    "ghsa_records": ("ghsa_id", adv.GHSA_COLUMNS, ["fetched_at", "updated_at_text"]),
-}
-
-
-def _current(spark: SparkSession, out: str, name: str) -> str | None:
-    """Folder of the keyed table's last complete snapshot under ``out``, null before the first."""
-    try:
-        return spark.read.schema("version long, path string").json(f"{out}/{name}-log").agg(F.max_by("path", "version")).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def upsert(rows: DataFrame, out: str, name: str) -> DataFrame:
-    """Merge ``rows`` into the keyed table ``name`` under ``out``; the latest delivery of each key wins.
-
-    The merge reads the last snapshot, writes the next to a folder of its own
-    and then logs it, so a merge that fails leaves the table as it was, and one
-    that is repeated changes nothing.
-    """
-    spark, (key, columns, order) = rows.sparkSession, KEYED[name]
-    stored = list(dict.fromkeys([*columns, *order]))
-    last, batch = _current(spark, out, name), rows.where(F.col(key).isNotNull()).select(*stored)
-    if last:
-        batch = batch.unionByName(spark.read.parquet(last))
-    path = run_dir(spark, name, base=out)
-    adv.latest_by(batch, [key], F.struct(*order), [c for c in stored if c != key]).write.parquet(path)
-    version = F.lit(time.time_ns()).alias("version")
-    spark.range(1).select(version, F.lit(path).alias("path")).write.mode("append").json(f"{out}/{name}-log")
-    return spark.read.parquet(path).select(*columns)
-
-
 def ingest_cve_records(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse CVE 5 files into one keyed row per CVE; write table, rejects and file counts."""
     out = output_dir or run_dir(spark, "ingest_cve_records")

@@ -72,3 +72,8 @@ def approx_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk band of each model's vulnerable probability under the two scanner cut-point presets."""
     return mt.risk_bands(_scores(spark, tables_dir))
+
+
+def choose_alert_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From which probability each model should report code, compared with reporting from 0.7."""
+    return mt.alert_thresholds(_scores(spark, tables_dir))

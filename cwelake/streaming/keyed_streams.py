@@ -1,34 +1,29 @@
 """Structured Streaming versions of the keyed jobs.
 
-Each stream reads its input folder with the file source, keeps the keyed
-result in the stateful aggregation's state store (one row per key), and
-writes every micro-batch's complete result with ``foreachBatch`` to the
-job's table folder.  Offsets and state live in the checkpoint folder, so a
-restart after a stop resumes where it left off: no input file is read
-twice and none is skipped, and a re-run batch rewrites the same result.
+Each stream reads its input folder with the file source and publishes its
+table as snapshots: a new one per micro-batch, so readers always find a whole
+table and a crash loses none.  Offsets live in the checkpoint folder; after a
+stop, a restart skips no file, and a repeated micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cwelake.operators import findings as fo
 from cwelake.sources import advisories as adv
+from cwelake.sources.keyed_tables import current, publish, upsert
 
 
-def _run(query_df: DataFrame, out: str, name: str, max_files: int | None, mode: str = "complete",
-         on_batch=None) -> None:
-    def write(batch: DataFrame, batch_id: int):
-        batch.write.mode("overwrite").parquet(f"{out}/{name}")
-        if on_batch is not None:
-            on_batch(batch_id)
-
-    w = (query_df.writeStream.outputMode(mode).foreachBatch(write)
-         .option("checkpointLocation", f"{out}/_checkpoint_{name}").trigger(availableNow=True))
-    w.start().awaitTermination()
+def _run(stream: DataFrame, out: str, name: str, write: Callable[[DataFrame], object], mode: str = "append") -> DataFrame:
+    """Give every waiting micro-batch to ``write``, then return table ``name``."""
+    (stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: write(batch))
+     .option("checkpointLocation", f"{out}/_checkpoint_{name}").trigger(availableNow=True).start().awaitTermination())
+    return current(stream.sparkSession, out, name)
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
@@ -46,10 +41,9 @@ def findings_gate_stream(spark: SparkSession, findings_path: str, out: str, max_
     """Per-repository CRITICAL counts and verdict, maintained from findings files as they land."""
     schema = spark.read.parquet(findings_path).schema
     stream = fo.normalize_findings(_source(spark, findings_path, schema, max_files))
-    agg = stream.groupBy("repo").agg(F.count_if(F.col("severity") == "CRITICAL").alias("critical"))
-    _run(agg, out, "gate", max_files)
-    t = spark.read.parquet(f"{out}/gate")
-    return t.select("repo", "critical", F.when(F.col("critical") > 0, "fail").otherwise("pass").alias("verdict"))
+    counts = stream.groupBy("repo").agg(F.count_if(F.col("severity") == "CRITICAL").alias("critical"))
+    table = _run(counts, out, "gate", lambda batch: publish(batch, out, "gate"), "complete")
+    return table.select("repo", "critical", F.when(F.col("critical") > 0, "fail").otherwise("pass").alias("verdict"))
 
 
 GHSA_STREAM_COLUMNS = ["cve_id", "severity", "cvss_score", "cwes", "updated_at", "source"]
@@ -62,29 +56,20 @@ def ghsa_feed_stream(spark: SparkSession, feed_path: str, out: str, max_files: i
     text) whatever the arrival order, so a late, older row changes nothing.
     """
     schema = spark.read.parquet(feed_path).schema
-    rows = adv.normalize_ghsa(_source(spark, feed_path, schema, max_files)).where(F.col("ghsa_id").isNotNull())
-    order = F.struct("fetched_at", "updated_at_text")
-    latest = rows.groupBy("ghsa_id").agg(F.max_by(F.struct(*GHSA_STREAM_COLUMNS), order).alias("w"))
-    _run(latest, out, "ghsa", max_files)
-    return spark.read.parquet(f"{out}/ghsa").select("ghsa_id", *[F.col(f"w.{c}").alias(c) for c in GHSA_STREAM_COLUMNS])
+    rows = adv.normalize_ghsa(_source(spark, feed_path, schema, max_files))
+    table = _run(rows, out, "ghsa_records", lambda batch: upsert(batch, out, "ghsa_records"))
+    return table.select("ghsa_id", *GHSA_STREAM_COLUMNS)
 
 
 NVD_STREAM_COLUMNS = ["cvss_score", "severity", "cwes", "status", "last_modified"]
 
 
 def nvd_page_stream(spark: SparkSession, pages_path: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Keyed NVD table from saved pages as they land; unparsable pages go to a rejects folder."""
+    """Keyed NVD table from saved pages as they land; each unparsable page is listed once in a rejects table."""
     schema = spark.read.parquet(pages_path).schema
-    pages = _source(spark, pages_path, schema, max_files)
-    items, rejects = adv.parse_nvd_pages(pages)
-    order = F.struct("last_modified", "fetched_at", "page_file", "position")
-    latest = items.groupBy("cve_id").agg(F.max_by(F.struct(*NVD_STREAM_COLUMNS), order).alias("w"))
-
-    def write_rejects(batch: DataFrame, batch_id: int):
-        batch.write.mode("append").parquet(f"{out}/rejects/batch={batch_id}")
-
-    rq = (rejects.writeStream.outputMode("append").foreachBatch(write_rejects)
-          .option("checkpointLocation", f"{out}/_checkpoint_rejects").trigger(availableNow=True).start())
-    _run(latest, out, "nvd", max_files)
-    rq.awaitTermination()
-    return spark.read.parquet(f"{out}/nvd").select("cve_id", *[F.col(f"w.{c}").alias(c) for c in NVD_STREAM_COLUMNS])
+    items, rejects = adv.parse_nvd_pages(_source(spark, pages_path, schema, max_files))
+    listed = (rejects.writeStream.format("parquet").option("path", f"{out}/rejects")
+              .option("checkpointLocation", f"{out}/_checkpoint_rejects").trigger(availableNow=True).start())
+    table = _run(items, out, "nvd_records", lambda batch: upsert(batch, out, "nvd_records"))
+    listed.awaitTermination()
+    return table.select("cve_id", *NVD_STREAM_COLUMNS)
