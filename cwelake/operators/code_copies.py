@@ -7,23 +7,21 @@ from pyspark.sql import functions as F
 
 from cwelake.functions.text import split_lines
 
-#: Successive lines that make up one window.
-WINDOW = 3
-
-
 def _with_windows(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: each window of ``text`` as a hash with the number of its first line.
+    """Add ``name``: each window of three successive lines of ``text`` as a hash with the number of its first line.
 
     White space and digits don't count, and lines without anything else are skipped.
     """
     lines = F.transform(split_lines(F.regexp_replace(text, "\r\n?", "\n")),
                         lambda line, i: F.struct(F.regexp_replace(line, r"(?U)[\s\x1c-\x1f0-9]+", "").alias("text"),
                                                  (i + 1).alias("line")))
-    kept = df.withColumn("_lines", F.filter(lines, lambda line: line.text != ""))
-    starts = F.when(F.size("_lines") >= WINDOW, F.sequence(F.lit(0), F.size("_lines") - WINDOW)).otherwise(F.array().cast("array<int>"))
-    return kept.withColumn(name, F.transform(starts, lambda i: F.struct(
-        F.md5(F.concat_ws("\n", *[F.get("_lines", i + k).text for k in range(WINDOW)])).alias("window"),
-        F.get("_lines", i).line.alias("line")))).drop("_lines")
+    kept = F.filter(lines, lambda line: line.text != "")
+    count = F.greatest(F.size("_lines") - 2, F.lit(0))
+    first, second, third = (F.slice("_lines", k, count) for k in (1, 2, 3))
+    pairs = F.zip_with(first, second, lambda x, y: F.struct(F.concat(x.text, F.lit("\n"), y.text).alias("text"), x.line.alias("line")))
+    windows = F.zip_with(pairs, third, lambda x, y: F.struct(
+        F.md5(F.concat(x.text, F.lit("\n"), y.text)).alias("window"), x.line.alias("line")))
+    return df.withColumn("_lines", kept).withColumn(name, windows).drop("_lines")
 
 
 def unpatched_copies(files: DataFrame, fixes: DataFrame) -> DataFrame:

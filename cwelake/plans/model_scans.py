@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cwelake.functions.text import py_strip
 from cwelake.operators import chunking as ch
+from cwelake.operators import code_features as cf
 from cwelake.operators import findings as fd
 from cwelake.operators import rules
 from cwelake.operators.line_rules import scan_line_rules
@@ -46,6 +47,20 @@ def named_findings(scored: DataFrame, threshold: float, profile: str, name_above
         F.lit("model").alias("method"))
 
 
+def averaged_findings(scored: DataFrame, threshold: float, profile: str, name_above: float) -> DataFrame:
+    """``named_findings`` whose confidence is the mean of both models' where the CWE is named."""
+    sure = scored.where(F.col("p") >= threshold).withColumn(
+        "p", F.when(F.col("q") > name_above, (F.col("p") + F.col("q")) / 2).otherwise(F.col("p")))
+    return named_findings(sure, 0.0, profile, name_above)
+
+
+def typed_findings(scored: DataFrame, threshold: float) -> DataFrame:
+    """Chunks whose ``p`` reaches ``threshold``, with a weakness type read off the code and a risk band."""
+    found = cf.with_code(scored.where(F.col("p") >= threshold), "code")
+    return found.select(*PLACE, rules.vulnerability_type(F.col("code"), dict(cf.features_16_columns())).alias("type"),
+                        risk_band(F.col("p"), *RISK_PRESETS["hybrid"]).alias("severity"), F.col("p").alias("confidence"))
+
+
 def rules_then_model(scored: DataFrame, skip: Column, verdict: Column, threshold: float, profile: str) -> DataFrame:
     """Skipped chunks give nothing, a rule's verdict comes first, and the model decides the rest."""
     rows = scored.withColumn("skip", skip).withColumn("verdict", verdict).where(F.col("skip").isNull())
@@ -144,6 +159,20 @@ def scan_gated_cwe(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return named_findings(_two_stage(spark, tables_dir, chunks, model_dir, "25"), 0.7, "C", name_above=0.5)
 
 
+def scan_recall_then_classify(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Marker chunks at 0.7 by the thirteen plain features; above 0.4 the CWE is named and both confidences averaged."""
+    chunks = ch.chunk_markers(tree(spark, tables_dir))
+    return averaged_findings(_two_stage(spark, tables_dir, chunks, model_dir, "13"), 0.7, "C", 0.4)
+
+
+def scan_single_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Python-style definitions of at least 20 characters that the snippet model gives 0.7, with type and risk band."""
+    model = mt.load_snippet_model(spark, model_dir or mt.model_folder(spark, tables_dir, mt.train_snippet_model))
+    chunks = ch.chunk_python_defs(tree(spark, tables_dir)).where(F.length(py_strip(F.col("code"))) >= 20)
+    scored = model.score(chunks.select(*PLACE, "code")).select(*PLACE, "code", F.get("probs", F.lit(1)).alias("p"))
+    return typed_findings(scored, 0.7)
+
+
 def scan_context_aware(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """30-line chunks: harmless contexts skipped, two injection rules, else the model at 0.7."""
     scored = _two_stage(spark, tables_dir, ch.chunk_line_windows(tree(spark, tables_dir), 30, 30), model_dir)

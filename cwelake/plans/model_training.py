@@ -21,6 +21,7 @@ BINARY = ["SAFE", "VULNERABLE"]
 DETECTOR = {"detector": ("boosting", True, {"rounds": 200, "rate": .05, "depth": 5, "min_split": 10, "min_leaf": 5,
                                             "features": 256})}
 CWE_FOREST = {"cwe": ("forest", True, {"trees": 150, "depth": 12, "min_split": 5, "min_leaf": 2})}
+SNIPPET_FOREST = ("forest", True, {"trees": 100, "depth": 10, "min_split": 2, "min_leaf": 1})
 #: Two-stage models have thousands of n-gram features, so they learn from fewer rows.
 TWO_STAGE_ROWS = 6000
 
@@ -115,15 +116,31 @@ def load_two_stage(spark: SparkSession, model_dir: str) -> tuple[md.Classifier,
             md.load_classifier(spark, f"{model_dir}/cwe", "cwe"))
 
 
-def train_file_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a forest on file profiles and text n-grams of the balanced corpus; returns its test scores."""
-    out = output_dir or run_dir(spark, "file-model")
+def _fit_detector(spark: SparkSession, tables_dir: str, out: str, name: str, learner: tuple, feature_set: str,
+                  max_terms: int) -> DataFrame:
+    """Fit one detector on features and text n-grams of the balanced corpus; returns its test scores."""
     _binary(balanced_corpus(spark, tables_dir)).write.parquet(f"{out}/samples")
     samples = spark.read.parquet(f"{out}/samples")
     train = samples.where("split = 'train'")
-    features = md.fit_features(train, "file", ngrams=(1, 3), max_terms=1000)
-    md.fit_models(train, features, BINARY, {"file": md.MINED["random_forest"]}, f"{out}/models", max_rows=TWO_STAGE_ROWS)
-    return md.test_scores({"file": md.load_classifier(spark, f"{out}/models", "file")}, samples.where("split = 'test'"), out)
+    features = md.fit_features(train, feature_set, ngrams=(1, 3), max_terms=max_terms)
+    md.fit_models(train, features, BINARY, {name: learner}, f"{out}/models", max_rows=TWO_STAGE_ROWS)
+    return md.test_scores({name: md.load_classifier(spark, f"{out}/models", name)}, samples.where("split = 'test'"), out)
+
+
+def train_file_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a forest on file profiles and text n-grams of the balanced corpus; returns its test scores."""
+    out = output_dir or run_dir(spark, "file-model")
+    return _fit_detector(spark, tables_dir, out, "file", md.MINED["random_forest"], "file", 1000)
+
+
+def train_snippet_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None, learner: tuple = SNIPPET_FOREST) -> DataFrame:
+    """Fit ``learner`` on the sixteen code flags and text n-grams of the balanced corpus; returns its test scores."""
+    return _fit_detector(spark, tables_dir, output_dir or run_dir(spark, "snippet-model"), "snippet", learner, "16", 5000)
+
+
+def load_snippet_model(spark: SparkSession, model_dir: str) -> md.Classifier:
+    """The model that ``train_snippet_model`` saved."""
+    return md.load_classifier(spark, f"{model_dir}/models", "snippet")
 
 
 def load_file_model(spark: SparkSession, model_dir: str) -> md.Classifier:

@@ -86,6 +86,18 @@ def test_thresholds_of_named_findings(spark):
     assert [(r.chunk_index, r.cwe_id, r.severity) for r in found] == [(0, "CWE-Unknown", "LOW"), (2, "CWE-79", "HIGH")]
 
 
+def test_confidences_are_averaged_where_the_weakness_is_named(spark):
+    scored = chunks(spark, ("a", .7, .5, "CWE-89"), ("b", .9, .4, "CWE-89"), ("c", .69, .9, "CWE-89"))
+    found = scans.averaged_findings(scored, .7, "C", .4).orderBy("chunk_index").collect()
+    assert [(r.chunk_index, r.cwe_id, round(r.confidence, 6)) for r in found] == [(0, "CWE-89", .6), (1, "CWE-Unknown", .9)]
+
+
+def test_types_and_bands_of_single_model_findings(spark):
+    scored = chunks(spark, ("int f;", .7, 0.0, ""), ("int f;", .8, 0.0, ""), ("int f;", .9, 0.0, ""), ("int f;", .6, 0.0, ""))
+    found = scans.typed_findings(scored, .7).orderBy("chunk_index").collect()
+    assert [(r.severity, r.type) for r in found] == [(s, "Potential Vulnerability") for s in ("MEDIUM", "HIGH", "CRITICAL")]
+
+
 def test_rules_come_before_the_model_and_after_skips(spark):
     scored = chunks(spark, ("skip", .99, 1.0, "CWE-89"), ("rule", .1, 1.0, "CWE-89"), ("model", .5, 1.0, "CWE-78"),
                     ("model", .49, 1.0, "CWE-78"))
