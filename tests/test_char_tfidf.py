@@ -1,10 +1,13 @@
 """Character n-gram weights on texts small enough to weigh by hand."""
 
+import glob
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cwelake.operators import char_tfidf as ct
+from cwelake.session import checkpoint_root
 
 
 def test_terms(spark):
@@ -19,3 +22,11 @@ def test_weights_of_repeated_rows(spark):
     a, b = 2 * (math.log(5 / 2) + 1), math.log(5 / 4) + 1
     assert [r[:2] for r in rows] == [("1", "a"), ("1", "b"), ("2", "b"), ("2", "b")]
     assert [r[2] for r in rows] == pytest.approx([a / math.hypot(a, b), b / math.hypot(a, b), 1, 1])
+
+
+def test_counts_of_single_documents_are_not_stored(spark):
+    docs = spark.range(0, 400, 1, 4).select("id", F.lit("the same few words").alias("text"))
+    before = set(glob.glob(checkpoint_root(spark) + "/cwelake-runs/*/*"))
+    rows = ct.tfidf(docs, "id", "text", lambda t: ct.char_terms(t, 1, 2)).where("term = 'e'")
+    assert rows.count() == 400
+    assert set(glob.glob(checkpoint_root(spark) + "/cwelake-runs/*/*")) == before
