@@ -112,8 +112,8 @@ class ByteModel:
         self.levels: list[tuple] = []
 
     def fill_levels(self) -> None:
-        """Sort the nodes by length and sum up what follows each context."""
-        size, gram, n = self.nodes
+        """Sort the nodes by length and sum up what follows each context; the nodes themselves are then let go."""
+        (size, gram, n), self.nodes = self.nodes, None
         for k in range(1, ORDER + 2):
             at = size == k
             order = np.argsort(gram[at])
@@ -139,8 +139,9 @@ class ByteModel:
         self.slot_value = np.zeros(1 << _BITS)
         slot = self._slot(longest)
         self.slot_key[slot] = longest  # of those that share a slot, the most frequent stays
-        mine = self.slot_key[slot] == longest
-        self.slot_value[slot[mine]] = self.by_escapes(longest[mine])
+        mine = np.flatnonzero(self.slot_key[slot] == longest)
+        for part in np.split(mine, range(PART_NODES, len(mine), PART_NODES)):  # keeps what is made on the way small
+            self.slot_value[slot[part]] = self.by_escapes(longest[part])
 
     @staticmethod
     def _slot(gram: np.ndarray) -> np.ndarray:

@@ -277,3 +277,9 @@ def test_names_do_not_hide_an_article(start, end):
     page = f'<body><div class="main-nav">Menu</div>{start}<p>First sentence.</p>{end}<div class="comment-list">Nice!</div>'
     inside = [text for text, _, outside, *_ in page_text.page_blocks(page) if not outside]
     assert inside == (["Headline words."] if "h1" in start else []) + ["First sentence."]
+
+
+def test_byte_model_keeps_no_second_copy_of_its_nodes():
+    model = language_model.ByteModel(np.array([1, 1, 2]), np.array([97, 98, 97 << 8 | 98]), np.array([2, 1, 1]))
+    model.prepare()
+    assert model.nodes is None and model.score([b"ab"])[0][0] < 0
