@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cwelake.operators import learners, models
 from cwelake.plans import model_scans as scans
+from cwelake.plans.model_training import _step_scores
 
 SMALL = {"forest": {"trees": 30, "depth": 8}, "boosting": {"rounds": 40, "depth": 3}, "kernel": {},
          "perceptron": {"layers": (32, 16), "epochs": 60}}
@@ -125,3 +126,14 @@ def test_training_fits_full_models_by_default():
     assert (forest["trees"], forest["depth"]) == (500, 50)
     assert (boosting["rounds"], boosting["depth"], boosting["rate"]) == (300, 15, .05)
     assert mlp["layers"] == (512, 256, 128, 64)
+
+
+def test_steps_that_change_nothing_are_not_scored_again():
+    steps = np.array([[[0, 1], [2, 2]], [[0, 1], [3, 2]], [[5, 1], [3, 2]]], float)  # step x row x feature
+    scored = []
+
+    def score(x):
+        scored.extend(x.tolist())
+        return x.sum(1)
+
+    assert _step_scores(score, steps).tolist() == [[1, 4], [1, 5], [6, 5]] and len(scored) == 4
