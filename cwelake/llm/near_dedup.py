@@ -33,6 +33,8 @@ SLICE = 1000
 REGISTERS, BASE, BAND = 64, 1.05, 4
 #: Bits of a shingle's hash that are kept.
 HASH_BITS = 48
+#: 64-bit numbers in a set's parity bits.
+PARITY = 4
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB), np.uint64(0x9E3779B97F4A7C15))
 
@@ -69,6 +71,15 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.where(share > 1, 0, np.minimum(1 - np.log(np.minimum(share, 1)) / np.log(BASE), 255)).astype(np.uint8)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Bits that say of how many of a set's shingles each is the own one: set if the number is odd.
+
+    Of two sets, at least as many shingles are in only one as parity bits differ.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def likely_similarity(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """The Jaccard similarity under which two sketches of sets of sizes n and m are likeliest, in steps of 0.05."""
     above, below = (a > b).sum(1)[:, None], (a < b).sum(1)[:, None]
@@ -107,7 +118,7 @@ def frequent_shingles(words: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def shingled(words: DataFrame, width: int) -> DataFrame:
-    """Per document: ``doc_id, n_shingles, print`` (128 bits that identify the set), ``sketch`` and ``shingles``.
+    """Per document: ``doc_id, n_shingles, print`` (128 bits that identify the set), ``sketch``, ``parity`` and ``shingles``.
 
     Shingles are in one order for all documents: frequent ones last, others by
     their hash.  Any such order gives the same near copies; this one is fast.
@@ -122,6 +133,7 @@ def shingled(words: DataFrame, width: int) -> DataFrame:
                 sets = _sets(batch, width)
                 prints = [_mixed(s).sum().tobytes() + _mixed(s ^ _MIX[0]).sum().tobytes() for s in sets]
                 sketches = [registers(s).tobytes() for s in sets]
+                odd = np.concatenate([parity(s) for s in sets])
                 places = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
                 flat = np.concatenate(sets)
                 if len(known):
@@ -132,10 +144,13 @@ def shingled(words: DataFrame, width: int) -> DataFrame:
                         flat[part] = flat[part][np.argsort(n[part], kind="stable")]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0), pa.array(np.diff(places).astype(np.int64)), pa.array(prints, pa.binary()),
-                     pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(places, flat.view(np.int64))],
-                    ["doc_id", "n_shingles", "print", "sketch", "shingles"])
+                     pa.array(sketches, pa.binary()),
+                     pa.ListArray.from_arrays(np.arange(0, len(odd) + 1, PARITY, dtype=np.int32), odd),
+                     pa.ListArray.from_arrays(places, flat.view(np.int64))],
+                    ["doc_id", "n_shingles", "print", "sketch", "parity", "shingles"])
 
-    return words.mapInArrow(run, "doc_id long, n_shingles long, print binary, sketch binary, shingles array<long>")
+    return words.mapInArrow(run, "doc_id long, n_shingles long, print binary, sketch binary, parity array<long>, "
+                            "shingles array<long>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -202,7 +217,7 @@ def leader_pairs(members: DataFrame, roots: DataFrame | None) -> DataFrame:
             .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")))
 
 
-def all_pairs(members: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
+def all_pairs(members: DataFrame, parities: DataFrame, roots: DataFrame | None, percent: int) -> DataFrame:
     """``a, b``: every pair of different components that can be similar enough.
 
     Documents of a shingle's largest component are not paired with each other,
@@ -210,21 +225,27 @@ def all_pairs(members: DataFrame, roots: DataFrame | None, percent: int) -> Data
     frequent shingle is cut into slices, which go to different tasks.  Shingles
     that both documents have, but not both among their rare ones, all lie
     beyond the rare ones of one of the two; that bounds what they can share.
+    So do the parity bits that differ, already where documents meet: documents
+    that have much in common, but not enough, are not listed once per shingle.
     """
     state = _with_roots(members, roots)
     sizes = state.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
     mixed = (sizes.groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("largest"),
                                           F.sum("n").alias("all"), F.count(F.lit(1)).alias("roots"))
              .filter("roots > 1").select("shingle", "largest", F.ceil(F.col("all") / SLICE).cast("int").alias("slices")))
-    rows = written(state.join(mixed, "shingle").select("shingle", "id", "root", "n_shingles", "rare", "largest", "slices"),
-                   "near-copies-mixed")
+    rows = written(state.join(mixed, "shingle").join(parities, "id").select(
+        "shingle", "id", "root", "n_shingles", "rare", "largest", "slices", "parity"), "near-copies-mixed", compression="zstd")
     left = rows.filter("root <> largest").select(
         "shingle", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("id").alias("a"),
-        F.col("root").alias("root_a"), F.col("n_shingles").alias("n"), F.col("rare").alias("p"))
+        F.col("root").alias("root_a"), F.col("n_shingles").alias("n"), F.col("rare").alias("p"),
+        F.col("parity").alias("odd_a"))
     right = rows.select("shingle", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int").alias("slice"),
                         F.col("id").alias("b"), F.col("root").alias("root_b"), F.col("n_shingles").alias("m"),
-                        F.col("rare").alias("q"), (F.col("root") == F.col("largest")).alias("in_largest"))
+                        F.col("rare").alias("q"), F.col("parity").alias("odd_b"),
+                        (F.col("root") == F.col("largest")).alias("in_largest"))
     near = F.least("n", "m") * 100 >= F.greatest("n", "m") * percent
+    differing = sum(F.bit_count(F.get("odd_a", F.lit(i)).bitwiseXOR(F.get("odd_b", F.lit(i)))) for i in range(PARITY))
+    near &= (F.col("n") + F.col("m")) * (100 - percent) >= differing * (100 + percent)
     rest = F.greatest(F.col("n") - F.col("p"), F.col("m") - F.col("q"))
     return (left.join(right, ["shingle", "slice"]).filter((F.col("root_a") != F.col("root_b")) & near)
             .filter("in_largest or a < b")
@@ -234,6 +255,17 @@ def all_pairs(members: DataFrame, roots: DataFrame | None, percent: int) -> Data
             .filter((F.col("shared") + F.col("rest")) * (100 + percent) >= F.col("both") * percent).select("a", "b"))
 
 
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``id`` is in ``ids``, told by one bit for each id, so that wide rows are not shuffled for it."""
+    place = F.col("id") + 1
+    marks = F.broadcast(ids.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(marks, "bucket")
+            .filter(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns))
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
@@ -268,7 +300,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
 
     def linked(pairs: DataFrame) -> DataFrame:
         both = F.size(F.array_intersect("p", "q"))
-        return written(pairs.join(sets.toDF("a", "p"), "a").join(sets.toDF("b", "q"), "b")
+        some = _among(sets, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+        return written(pairs.join(some.toDF("a", "p"), "a").join(some.toDF("b", "q"), "b")
                        .filter(both * 100 >= percent * (F.size("p") + F.size("q") - both)).select("a", "b"),
                        "near-copies-links")
 
@@ -287,7 +320,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.75, width: int = 5, id_col
             roots = components(links)
         if n <= WORTHWHILE * pairs.count():
             break
-    found = linked(written(all_pairs(members, roots, percent), "near-copies-pairs"))
+    found = linked(written(all_pairs(members, all_docs.select("id", "parity"), roots, percent), "near-copies-pairs"))
     if not found.isEmpty():
         roots = components(found if links is None else links.union(found))
 

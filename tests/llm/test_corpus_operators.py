@@ -283,3 +283,19 @@ def test_byte_model_keeps_no_second_copy_of_its_nodes():
     model = language_model.ByteModel(np.array([1, 1, 2]), np.array([97, 98, 97 << 8 | 98]), np.array([2, 1, 1]))
     model.prepare()
     assert model.nodes is None and model.score([b"ab"])[0][0] < 0
+
+
+def test_parity_bits_differ_in_no_more_places_than_sets():
+    rng = np.random.default_rng(1)
+    for size in (0, 1, 50, 3000):
+        shared, a, b = (np.unique(rng.integers(0, 1 << 48, n, dtype=np.uint64)) for n in (500, size, 20))
+        odd = [near_dedup.parity(np.union1d(shared, own)).view(np.uint64) for own in (a, b)]
+        assert np.bitwise_count(odd[0] ^ odd[1]).sum() <= len(np.setxor1d(a, b))
+        assert np.bitwise_count(near_dedup.parity(a).view(np.uint64)).sum() % 2 == len(a) % 2
+
+
+def test_rows_are_found_by_marked_ids(spark):
+    ids = [0, 7, 8, 32767, 32768, (1 << 33) - 1, 1 << 33, (1 << 33) + 40000]
+    rows = spark.createDataFrame([(i + d, "x") for i in ids for d in (0, 1)], "id long, shingles string").distinct()
+    found = near_dedup._among(rows, spark.createDataFrame([(i,) for i in [*ids, 7]], "id long"))
+    assert sorted(r.id for r in found.collect()) == ids
