@@ -8,6 +8,7 @@ a document against the padding it saves.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
@@ -24,6 +25,8 @@ SENTENCE_CUT, WORD_CUT = 24, 96
 WORD_CUT_STEP = 256
 #: Sentence ends closer together than this count as one.
 SENTENCE_STEP = 16
+#: Texts whose new words are learnt together.
+TEXTS = 64
 
 
 class WordEncoder:
@@ -49,20 +52,18 @@ class WordEncoder:
             self.ends_sentence[i] = bool(bare) and bare != token and set(bare) <= set(".!?")
 
     def _learn(self, words: list[str]) -> None:
-        """Remember the ids of new words. A letter before a final stop or comma ends a token, so the two are apart."""
+        """Remember the ids of new words. Letters and the ASCII signs after them are tokens apart, so each is learnt once."""
         plain, odd, parts = [], [], {}
         for w in words:
+            stem = w.rstrip(string.punctuation)
             if w.isalpha() and w.islower():
                 plain.append(w)
-            elif w.isascii() and w[-1:] in (".", ",") and w[-2:-1].isalpha():
-                parts[w] = w[:-1].lower(), w[-1]
-            elif w.isascii() and w.isalpha():
-                parts[w] = w.lower(), ""
+            elif stem.isalpha() and "<|" not in w and (stem != w or w.isascii()):
+                parts[w] = stem.lower() if stem.isascii() else stem, w[len(stem):]
             else:
                 odd.append(w)
-        for w in {p for some in parts.values() for p in some}:
-            if w not in self.known:
-                (plain if w.isalpha() else odd).append(w)
+        for w in {p for some in parts.values() for p in some}.difference(self.known, plain, odd):
+            (plain if w.isalpha() and w.islower() else odd).append(w)
         for w in odd:
             if "<|" in w:
                 self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32).tobytes()
@@ -87,14 +88,19 @@ class WordEncoder:
                 self.known[w] = raw[a:b]
         return unclear
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text; the new words of all are learnt together."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > self.memory:
             self.known = {}
-        new = [w for w in set(words) if w not in self.known]
+        new = set().union(*split).difference(self.known)
         if new:
-            self._learn(new)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+            self._learn(list(new))
+        for words in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+
+    def encode(self, text: str) -> np.ndarray:
+        return next(self.encode_all([text]))
 
 
 def best_cuts(places: np.ndarray, costs: np.ndarray, capacity: int, last: bool) -> list[int]:
@@ -211,8 +217,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
 
         def encoded():
             for batch in batches:
-                for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    yield key, np.append(encoder.encode(text.as_py()), np.uint32(end_id))
+                for at in range(0, batch.num_rows, TEXTS):
+                    keys, texts = (column.to_pylist() for column in batch.slice(at, TEXTS).columns)
+                    for key, ids in zip(keys, encoder.encode_all(texts)):
+                        yield key, np.append(ids, np.uint32(end_id))
 
         def table(rows: list[tuple]) -> pa.RecordBatch:
             key, start, length, ids, total, sequence, offset = zip(*rows)

@@ -103,6 +103,26 @@ def test_top_k_equals_brute_force(spark):
     assert vector_search.top_k(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_words_are_tokenised_once_for_all_signs_after_them():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole, sent = encoder.tokenizer, []
+
+    class Recorder:
+        def encode(self, text, **how):
+            return whole.encode(text, **how)
+
+        def encode_batch_fast(self, texts, **how):
+            sent.extend(texts)
+            return whole.encode_batch_fast(texts, **how)
+
+    encoder.tokenizer = Recorder()
+    # Words made up for the test.
+    texts = ["señal señal, señal!! señal***", "Word word?! WORD... it's its' Élan, ÉLAN!", "ΑΣ, ΑΣ a<| a1% x_y_ İz. -- ", ""]
+    for text, ids in zip(texts, encoder.encode_all(texts)):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert " ".join(sent).count("señal") == " ".join(sent).lower().count("word") == 1
+
+
 def test_packing_puts_every_token_in_one_place(docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
